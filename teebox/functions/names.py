@@ -8,14 +8,21 @@ that white space and case folding follow Unicode rules (``str.split`` and
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 
+# Ship this module's code with the UDFs so that workers need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _squash(s: str) -> str:
     return " ".join(s.split())
 

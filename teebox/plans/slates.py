@@ -7,13 +7,17 @@ once, with the folder in every key.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from teebox.functions.names import clean_name, first_last, match_key
-from teebox.functions.prices import american_price, implied_probability
+from teebox.functions.prices import american_price
+from teebox.functions.prices import implied_probability as american_to_probability
 from teebox.plans.catalog import event_catalog_from
 from teebox.plans.feeds import dfs_long_from, predictions_long_from
 from teebox.sources.stages import write_stage
@@ -22,6 +26,9 @@ from teebox.sources.tables import (
     SLATE_PROJECTIONS, SLATE_SALARIES, SLATE_TABLES, read_table,
 )
 
+# The lineup solver runs in Python workers; ship its code with the task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SLOTS = ("g1", "g2", "g3", "g4", "g5", "g6")
 ROSTER_SIZE = 6
 SALARY_CAP = 50000
@@ -154,7 +161,7 @@ def implied_probability_from(quotes: DataFrame) -> DataFrame:
             F.struct(F.lit("close").alias("snapshot"), F.col("close_american").alias("american")),
         )),
     ).where(F.col("american").isNotNull())
-    prob = implied_probability(F.col("american"))
+    prob = american_to_probability(F.col("american"))
     floor = F.min(prob).over(Window.partitionBy("source_file", "snapshot"))
     return snaps.select(
         "source_file", "line_no", "book", "player_name", "snapshot", "american",
@@ -471,16 +478,16 @@ def price_dump_rejects(spark: SparkSession, root: str) -> DataFrame:
     return write_stage(price_dump_rejects_from(_t(spark, root, PRICE_LINES)), spark, root, "price_dump_rejects")
 
 
-def implied_probability_job(spark: SparkSession, root: str) -> DataFrame:
+def implied_probability(spark: SparkSession, root: str) -> DataFrame:
     return implied_probability_from(book_dump_quotes(spark, root))
 
 
 def line_movement(spark: SparkSession, root: str) -> DataFrame:
-    return line_movement_from(implied_probability_job(spark, root))
+    return line_movement_from(implied_probability(spark, root))
 
 
 def odds_rank(spark: SparkSession, root: str) -> DataFrame:
-    return odds_rank_from(implied_probability_job(spark, root))
+    return odds_rank_from(implied_probability(spark, root))
 
 
 def contest_standings_normalize(spark: SparkSession, root: str) -> DataFrame:
