@@ -21,6 +21,7 @@ from teebox.plans.catalog import BOOKS, MARKETS, event_catalog_from
 from teebox.plans.features import (
     KEYS, chrono_split_from, chronological_order_from, predictions_outer_join_from, feature_inputs,
 )
+from teebox.sources.stages import ensure_checkpoint_dir
 from teebox.sources.tables import EVENT_LIST, read_table
 
 PROBABILITY_FEATURES = ("win", "top_5", "top_10", "top_20", "make_cut")
@@ -83,6 +84,7 @@ def _model_job(spark: SparkSession, root: str, label: str) -> DataFrame:
     features = predictions_outer_join_from(*feature_inputs(spark, root))
     split = chrono_split_from(features, chronological_order_from(catalog))
     frame, cols = model_frame(features, split, label)
+    ensure_checkpoint_dir(spark)
     frame = frame.checkpoint(eager=True)
     return fit_and_predict(frame, cols)
 

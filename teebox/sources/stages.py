@@ -4,11 +4,16 @@ Stages live in a shared folder: the Spark conf ``spark.teebox.stageDir``
 when set, else a ``teebox-stages`` folder under the cluster's
 ``spark.checkpoint.dir``.  Each landed-data root gets its own subfolder so
 that runs over different inputs never mix.
+
+On a cluster the checkpoint folder must be shared storage named by the
+session; only a ``local[...]`` session without one gets a fresh folder of its
+own, since there every task runs on the same machine.
 """
 
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,15 +28,32 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None)
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, registered with the SparkContext.
+
+    ``spark.checkpoint.dir`` is used when set.  Only a local-mode session
+    without one gets a new private folder; a cluster session without a
+    shared folder is refused, since executor-local folders do not survive
+    the loss of an executor.
+    """
+    sc = spark.sparkContext
+    current = sc._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return current.get()
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if not named:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for checkpoints and stages")
+        named = tempfile.mkdtemp(prefix="teebox-checkpoints-")
+    sc.setCheckpointDir(named)
+    return sc._jsc.sc().getCheckpointDir().get()
+
+
 def stage_root(spark: SparkSession) -> str:
     explicit = spark.conf.get(STAGE_DIR_CONF, None)
     if explicit:
         return explicit.rstrip("/")
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError(
-            f"no shared folder for stage tables: set {STAGE_DIR_CONF} or spark.checkpoint.dir"
-        )
+    base = ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/teebox-stages"
 
 
@@ -65,4 +87,4 @@ def stage_exists(spark: SparkSession, root: str, name: str) -> bool:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(stage_path(spark, root, name))
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path.suffix("/_SUCCESS")) or fs.exists(path)
+    return fs.exists(path.suffix("/_SUCCESS"))

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from teebox.plans.feeds import ODDS_LONG_COLUMNS
 from teebox.plans.markets import best_price_from
-from teebox.sources.stages import stage_path
+from teebox.sources.stages import ensure_checkpoint_dir, stage_path
 from teebox.sources.tables import FEED_RESPONSES, table_path
-from teebox.streaming.upsert import PARTITIONS, _table_exists, merge_batch, read_long
+from teebox.streaming.upsert import PARTITIONS, table_exists, merge_batch, read_long
 
 BOARD_COLUMNS = ("event_id", "year", "market", "dg_id", "best_close_odds", "best_book", "books")
 
@@ -43,6 +43,7 @@ def _landing_stream(spark: SparkSession, landing: str, files_per_batch: int | No
 def _refresh_board(spark: SparkSession, table: str, board: str, batch: DataFrame) -> None:
     touched = batch.where(F.col("feed") == "odds").select(*PARTITIONS).distinct()
     rows = read_long(spark, table, ODDS_LONG_COLUMNS).join(touched, list(PARTITIONS), "left_semi")
+    ensure_checkpoint_dir(spark)
     fresh = best_price_from(rows).checkpoint(eager=True)
     (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITIONS).parquet(board))
@@ -56,7 +57,7 @@ def run_odds_ingest(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_batch(spark, batch, "odds", table, batch_id, quarantine)
-        if board is not None and _table_exists(spark, table):
+        if board is not None and table_exists(spark, table):
             _refresh_board(spark, table, board, batch)
 
     query = (_landing_stream(spark, landing, files_per_batch).writeStream

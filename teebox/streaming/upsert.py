@@ -28,15 +28,23 @@ from pyspark.sql import functions as F
 from teebox.sources.payloads import (
     FIELDS, REQUEST_KEY, body_string, first_listing, guard, latest_valid, typed_records,
 )
+from teebox.sources.stages import ensure_checkpoint_dir
 
 PARTITIONS = ("year", "event_id")
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True once a partitioned table holds at least one data partition.
+
+    Dynamic partition overwrites write no ``_SUCCESS`` marker, so the folder's
+    visible children are checked instead.
+    """
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p.suffix("/_SUCCESS"))
+    if not fs.exists(p):
+        return False
+    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(p))
 
 
 def _carried(feed: str) -> list[str]:
@@ -75,7 +83,7 @@ def merge_batch(
          .partitionBy("batch").parquet(quarantine))
     winners = latest_valid(batch, key)
     candidate = winners.select(*key, "response_id", "fetched_at")
-    exists = _table_exists(spark, table)
+    exists = table_exists(spark, table)
     if exists:
         stored = spark.read.parquet(table)
         touched_events = candidate.select(*PARTITIONS).distinct()
@@ -95,6 +103,7 @@ def merge_batch(
     else:
         stored_here = None
         newer = candidate
+    ensure_checkpoint_dir(spark)
     newer = newer.select(*key, "response_id").checkpoint(eager=True)
     replaced = newer.count()
     if replaced == 0:
