@@ -68,8 +68,12 @@ def dfs_wide_from(dfs_long: DataFrame) -> DataFrame:
 
 
 def odds_dfs_outer_join_from(odds_long: DataFrame, dfs_long: DataFrame) -> DataFrame:
-    """Full outer join of the wide odds and DFS tables; odds' event_name wins."""
-    return outer_merge(odds_wide_from(odds_long), dfs_wide_from(dfs_long), KEYS)
+    """Full outer join of the wide odds and DFS tables.
+
+    ``event_name`` is the odds name where the player has odds, else the DFS
+    name, so every row carries its event's name.
+    """
+    return outer_merge(odds_wide_from(odds_long), dfs_wide_from(dfs_long), KEYS, coalesce=True)
 
 
 def predictions_outer_join_from(
@@ -77,13 +81,16 @@ def predictions_outer_join_from(
 ) -> DataFrame:
     """The unpruned feature table: odds, DFS and predictions merged on the player-event key.
 
+    A name the merged sides both carry comes from the earlier feed (odds,
+    then DFS, then predictions) wherever that one has it.
+
     With ``source_flags`` a boolean ``_in_preds`` marks rows that have a
     predictions row.
     """
     preds = preds_long.select(*KEYS, "event_name", *PREDICTION_COLUMNS)
     if source_flags:
         preds = preds.withColumn("_in_preds", F.lit(True))
-    return outer_merge(odds_dfs_outer_join_from(odds_long, dfs_long), preds, KEYS)
+    return outer_merge(odds_dfs_outer_join_from(odds_long, dfs_long), preds, KEYS, coalesce=True)
 
 
 def feature_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
