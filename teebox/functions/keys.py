@@ -33,3 +33,16 @@ def number_status(text: Column) -> Column:
         .when(d.try_cast("bigint").isNull(), F.lit("not_numeric"))
         .otherwise(F.lit("ok"))
     )
+
+
+def whole_number_sql(expr: str) -> str:
+    """DuckDB text of ``whole_number`` for an SQL expression, used by reference SQL."""
+    d = f"TRY_CAST(trim(CAST({expr} AS VARCHAR)) AS DECIMAL(38,18))"
+    return f"(CASE WHEN {d} = floor({d}) THEN TRY_CAST({d} AS BIGINT) END)"
+
+
+def number_status_sql(expr: str) -> str:
+    """DuckDB text of ``number_status`` for an SQL expression."""
+    d = f"TRY_CAST(trim(CAST({expr} AS VARCHAR)) AS DECIMAL(38,18))"
+    return (f"(CASE WHEN {d} IS NULL THEN 'not_numeric' WHEN {d} <> floor({d}) THEN 'fractional' "
+            f"WHEN TRY_CAST({d} AS BIGINT) IS NULL THEN 'not_numeric' ELSE 'ok' END)")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from teebox.functions.keys import number_status, whole_number
+from teebox.functions.keys import number_status, number_status_sql, whole_number, whole_number_sql
 from teebox.sources.tables import EVENT_LIST, read_table
 
 # Markets and books of the odds feed, in request order.
@@ -23,6 +23,33 @@ BOOKS = (
 SITES = ("draftkings", "fanduel")
 
 
+# Reference SQL (DuckDB, tables as views) for the catalog jobs.
+EVENT_CATALOG_SQL = f"""
+SELECT event_id, year, trim(event_name) AS event_name, archived_preds,
+       TRY_CAST(try_strptime(event_completed, '%Y-%m-%d') AS DATE) AS event_completed
+FROM (
+  SELECT {whole_number_sql('event_id')} AS event_id, {whole_number_sql('calendar_year')} AS year,
+         event_name, archived_preds, event_completed,
+         row_number() OVER (PARTITION BY {whole_number_sql('event_id')}, {whole_number_sql('calendar_year')}
+                            ORDER BY event_name, archived_preds NULLS LAST, event_completed) AS rn
+  FROM event_list
+) WHERE rn = 1 AND event_id IS NOT NULL AND year IS NOT NULL
+"""
+
+ARCHIVED_EVENT_FILTER_SQL = f"""
+SELECT event_id, year, archived_preds FROM ({EVENT_CATALOG_SQL})
+WHERE archived_preds IS DISTINCT FROM 'no'
+"""
+
+KEY_CAST_AUDIT_SQL = f"""
+SELECT event_id, calendar_year,
+       {whole_number_sql('event_id')} AS event_id_num, {whole_number_sql('calendar_year')} AS year_num,
+       CASE WHEN {number_status_sql('event_id')} <> 'ok' THEN {number_status_sql('event_id')}
+            ELSE {number_status_sql('calendar_year')} END AS status
+FROM (SELECT DISTINCT event_id, calendar_year FROM event_list)
+"""
+
+
 def event_catalog_from(event_list: DataFrame) -> DataFrame:
     """One typed row per (event_id, year).
 

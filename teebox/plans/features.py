@@ -16,7 +16,7 @@ from teebox.operators.merge import outer_merge
 from teebox.operators.ordering import ordinal
 from teebox.operators.prune import fill_counts, prune_decisions, prune_sparse
 from teebox.operators.widen import widen
-from teebox.plans.catalog import BOOKS, MARKETS, SITES, event_catalog_from
+from teebox.plans.catalog import BOOKS, EVENT_CATALOG_SQL as CATALOG_SQL, MARKETS, SITES, event_catalog_from
 from teebox.plans.feeds import dfs_long_from, odds_long_from, predictions_long_from
 from teebox.sources.stages import read_stage, stage_exists, stage_path, write_stage
 from teebox.sources.tables import EVENT_LIST, FEED_RESPONSES, read_table
@@ -43,6 +43,13 @@ PREDICTION_COLUMNS = ("player_name", "win", "top_5", "top_10", "top_20", "make_c
 
 HOLDOUT_EVENTS = 3
 
+# Reference SQL (DuckDB, tables as views): catalog events in completion order.
+CHRONOLOGICAL_ORDER_SQL = f"""
+SELECT event_id, year, event_completed,
+       CAST(row_number() OVER (ORDER BY event_completed NULLS LAST, event_id, year) - 1 AS BIGINT) AS "order"
+FROM ({CATALOG_SQL})
+"""
+
 
 def _with_event_name(long: DataFrame) -> DataFrame:
     """Attach the event-level name: the smallest non-null name of the event's rows."""

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from teebox.functions.keys import whole_number
+from teebox.functions.keys import whole_number, whole_number_sql
 from teebox.plans.catalog import archived_filter, event_catalog_from
 from teebox.sources.payloads import (
     DFS_FIELDS,
@@ -34,6 +34,46 @@ PREDS_LONG_COLUMNS = ("event_id", "year", "dg_id", "event_name", "player_name",
                       "top_10", "top_20", "make_cut", "response_id")
 
 
+# Reference SQL (DuckDB, tables as views).  The guard: a JSON object whose
+# feed-specific record field is a list.
+_RECORD_FIELD_SQL = "CASE feed WHEN 'odds' THEN '$.odds' WHEN 'dfs' THEN '$.dfs_points' WHEN 'preds' THEN '$.baseline' END"
+
+PAYLOAD_REJECTS_SQL = f"""
+WITH parsed AS (SELECT *, CASE WHEN json_valid(body) THEN body END AS doc FROM feed_responses)
+SELECT response_id, feed, event_id, year, status, reason FROM (
+  SELECT *, CASE WHEN coalesce(json_type(doc), '') <> 'OBJECT' THEN 'not_json'
+                 WHEN coalesce(json_type(doc, {_RECORD_FIELD_SQL}), '') <> 'ARRAY' THEN 'no_record_list'
+            END AS reason
+  FROM parsed
+) WHERE reason IS NOT NULL
+"""
+
+ODDS_LONG_SQL = f"""
+WITH parsed AS (
+  SELECT *, CASE WHEN json_valid(body) THEN body END AS doc FROM feed_responses WHERE feed = 'odds'
+), valid AS (
+  SELECT * FROM parsed WHERE json_type(doc) = 'OBJECT' AND json_type(doc, '$.odds') = 'ARRAY'
+), latest AS (
+  SELECT * FROM valid
+  QUALIFY row_number() OVER (PARTITION BY event_id, year, market, book
+                             ORDER BY fetched_at DESC, response_id DESC) = 1
+), recs AS (
+  SELECT event_id, year, market, book, response_id, trim(json_extract_string(doc, '$.event_name')) AS event_name,
+         unnest(json_extract(doc, '$.odds[*]')) AS rec,
+         unnest(range(CAST(json_array_length(doc, '$.odds') AS BIGINT))) AS pos
+  FROM latest
+), typed AS (
+  SELECT *, {whole_number_sql("json_extract_string(rec, '$.dg_id')")} AS dg_id FROM recs
+)
+SELECT event_id, year, market, book, dg_id, event_name,
+       TRY_CAST(json_extract_string(rec, '$.open_odds') AS DOUBLE) AS open_odds,
+       TRY_CAST(json_extract_string(rec, '$.close_odds') AS DOUBLE) AS close_odds,
+       response_id
+FROM typed WHERE dg_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY response_id, dg_id ORDER BY pos) = 1
+"""
+
+
 def _feed(responses: DataFrame, feed: str) -> DataFrame:
     return guard(responses.where(F.col("feed") == feed))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from teebox.functions.finish import finish_parts
 from teebox.plans.catalog import event_catalog_from
-from teebox.plans.feeds import dfs_long_from, odds_long_from, predictions_long_from
+from teebox.plans.feeds import ODDS_LONG_SQL, dfs_long_from, odds_long_from, predictions_long_from
 from teebox.sources.tables import EVENT_LIST, FEED_RESPONSES, read_table
 
 EVENT = ("event_id", "year")
@@ -100,6 +100,31 @@ def player_event_summary_from(finish: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- prices
 
+# Reference SQL (DuckDB, tables as views) for the price reports.
+BEST_PRICE_SQL = f"""
+WITH odds_long AS ({ODDS_LONG_SQL})
+SELECT event_id, year, market, dg_id, min(close_odds) AS best_close_odds,
+       first(book ORDER BY close_odds, book) AS best_book, count(*) AS books
+FROM odds_long WHERE close_odds IS NOT NULL
+GROUP BY event_id, year, market, dg_id
+"""
+
+BOOK_CONSENSUS_SQL = f"""
+WITH odds_long AS ({ODDS_LONG_SQL})
+SELECT event_id, year, market, dg_id, count(*) AS books, avg(close_odds) AS mean_close,
+       quantile_cont(close_odds, 0.5) AS median_close, max(close_odds) - min(close_odds) AS spread
+FROM odds_long WHERE close_odds IS NOT NULL
+GROUP BY event_id, year, market, dg_id
+"""
+
+BOOK_OVERROUND_SQL = f"""
+WITH odds_long AS ({ODDS_LONG_SQL})
+SELECT event_id, year, market, book, count(close_odds) AS players, sum(close_odds) AS close_sum,
+       sum(open_odds) AS open_sum
+FROM odds_long GROUP BY event_id, year, market, book
+"""
+
+
 def best_price_from(odds_long: DataFrame) -> DataFrame:
     """Lowest closing probability (longest price) per player, market and event, and its book."""
     priced = odds_long.where(F.col("close_odds").isNotNull())

@@ -43,6 +43,156 @@ FAMILIES = (
 )
 
 
+# ---------------------------------------------------------------- reference SQL
+# DuckDB over the tables registered as views under their names; each
+# states what its job returns.
+
+_FOLDER_SQL = r"regexp_extract(source_file, '^(.*)/[^/]*$', 1)"
+_FILE_NAME_SQL = r"regexp_extract(source_file, '[^/]*$')"
+
+
+def _price_sql(text: str) -> str:
+    return (rf"(CASE WHEN {text} = 'Inf' THEN CAST('inf' AS DOUBLE) "
+            rf"WHEN regexp_full_match({text}, '\+?[0-9]+|-[0-9]+') AND TRY_CAST({text} AS DOUBLE) <> 0 "
+            rf"THEN TRY_CAST({text} AS DOUBLE) END)")
+
+
+SLATE_FILE_EVENTS_SQL = rf"""
+WITH files AS (
+  SELECT source_file FROM slate_salaries UNION ALL SELECT source_file FROM slate_projections
+  UNION ALL SELECT source_file FROM lineup_uploads UNION ALL SELECT source_file FROM contest_standings
+  UNION ALL SELECT source_file FROM price_lines
+), parts AS (
+  SELECT source_file, count(*) AS rows, regexp_extract(source_file, '^[^/]*/(.*)/[^/]*$', 1) AS folder,
+         {_FILE_NAME_SQL} AS file_name
+  FROM files GROUP BY source_file
+)
+SELECT source_file, folder, TRY_CAST(try_strptime(left(folder, 10), '%Y-%m-%d') AS DATE) AS folder_date,
+       substr(folder, 12) AS folder_event, file_name,
+       CASE WHEN file_name = 'DKSalaries.csv' THEN 'salaries'
+            WHEN starts_with(file_name, 'projections_') THEN 'projections'
+            WHEN file_name = 'entries_upload.csv' THEN 'lineups'
+            WHEN starts_with(file_name, 'contest-standings-') THEN 'standings'
+            WHEN starts_with(file_name, 'odds_') THEN 'prices' ELSE 'other' END AS family,
+       rows
+FROM parts
+"""
+
+# Python's str.split() white space: ASCII space and controls, the Unicode separators, NEL.
+_SPACE_RUN = r"[\s\pZ\x{0b}\x{1c}-\x{1f}\x{85}]+"
+
+CONTEST_STANDINGS_NORMALIZE_SQL = rf"""
+SELECT row_id, source_file, trim(regexp_replace(player, '{_SPACE_RUN}', ' ', 'g')) AS player,
+       TRY_CAST(trim(regexp_extract(pct_drafted, '^(.*)%\s*$', 1)) AS DOUBLE) / 100 AS drafted, fpts
+FROM contest_standings
+"""
+
+BOOK_DUMP_QUOTES_SQL = rf"""
+WITH lines AS (
+  SELECT *,
+         first(line ORDER BY line_no) OVER (PARTITION BY source_file) AS first_line,
+         max(CASE WHEN contains(line, ',') THEN 1 ELSE 0 END) OVER (PARTITION BY source_file) AS any_comma,
+         row_number() OVER (PARTITION BY source_file ORDER BY line_no) AS pos,
+         lead(line) OVER (PARTITION BY source_file ORDER BY line_no) AS next_line,
+         string_split(line, ',') AS f
+  FROM price_lines
+), laid AS (
+  SELECT *, CASE WHEN first_line = ',Name,,' THEN 'indexed' WHEN any_comma = 0 THEN 'alternating'
+                 ELSE 'delimited' END AS layout
+  FROM lines
+), cut AS (
+  SELECT source_file, line_no,
+         regexp_extract({_FILE_NAME_SQL}, 'odds_(.*)\.csv', 1) AS book,
+         trim(CASE layout WHEN 'indexed' THEN f[2] WHEN 'alternating' THEN line ELSE f[1] END) AS player_name,
+         CASE WHEN layout = 'indexed' THEN f[3] WHEN layout = 'delimited' AND len(f) >= 3 THEN f[2] END AS open_text,
+         CASE WHEN layout = 'indexed' THEN f[4] WHEN layout = 'alternating' THEN next_line
+              WHEN len(f) = 2 THEN f[2] ELSE f[3] END AS close_text
+  FROM laid
+  WHERE NOT (layout = 'indexed' AND pos = 1) AND NOT (layout = 'alternating' AND pos % 2 = 0)
+)
+SELECT source_file, line_no, book, player_name, {_price_sql('open_text')} AS open_american,
+       {_price_sql('close_text')} AS close_american
+FROM cut
+"""
+
+IMPLIED_PROBABILITY_SQL = rf"""
+WITH quotes AS ({BOOK_DUMP_QUOTES_SQL}), snaps AS (
+  SELECT source_file, line_no, book, player_name, 'open' AS snapshot, open_american AS american
+  FROM quotes WHERE open_american IS NOT NULL
+  UNION ALL
+  SELECT source_file, line_no, book, player_name, 'close' AS snapshot, close_american AS american
+  FROM quotes WHERE close_american IS NOT NULL
+), probs AS (
+  SELECT *, CASE WHEN isinf(american) THEN NULL
+                 WHEN american > 0 THEN round_even(100.0 / (american + 100), 4)
+                 WHEN american < 0 THEN round_even(-american / (100.0 - american), 4) END AS p
+  FROM snaps
+)
+SELECT source_file, line_no, book, player_name, snapshot, american,
+       CASE WHEN isinf(american) THEN min(p) OVER (PARTITION BY source_file, snapshot) ELSE p END AS implied_prob
+FROM probs
+"""
+
+LINE_MOVEMENT_SQL = rf"""
+WITH probs AS ({IMPLIED_PROBABILITY_SQL}),
+o AS (SELECT * FROM probs WHERE snapshot = 'open'),
+c AS (SELECT * FROM probs WHERE snapshot = 'close')
+SELECT o.source_file, o.line_no, o.player_name, o.implied_prob AS odds_open, c.implied_prob AS odds_close,
+       c.implied_prob - o.implied_prob AS odds_delta,
+       round_even((c.implied_prob - o.implied_prob) / nullif(o.implied_prob, 0), 4) AS odds_delta_per
+FROM o JOIN c ON o.source_file = c.source_file AND o.line_no = c.line_no
+"""
+
+ODDS_RANK_SQL = rf"""
+WITH probs AS ({IMPLIED_PROBABILITY_SQL})
+SELECT source_file, line_no, player_name, implied_prob,
+       CAST(round_even(rank() OVER (PARTITION BY source_file ORDER BY implied_prob DESC)
+            + (count(*) OVER (PARTITION BY source_file, implied_prob) - 1) / 2.0, 0) AS BIGINT) AS odds_rank
+FROM probs WHERE snapshot = 'close' AND implied_prob IS NOT NULL
+"""
+
+LINEUP_EXPOSURE_SQL = rf"""
+WITH players AS (SELECT DISTINCT {_FOLDER_SQL} AS folder, player_id FROM slate_salaries),
+lineups AS (SELECT row_id, {_FOLDER_SQL} AS folder, [g1, g2, g3, g4, g5, g6] AS ids FROM lineup_uploads),
+counts AS (SELECT folder, count(*) AS lineups FROM lineups GROUP BY folder),
+held AS (
+  SELECT folder, player_id, count(DISTINCT row_id) AS holding
+  FROM (SELECT folder, row_id, unnest(ids) AS player_id FROM lineups)
+  WHERE player_id IS NOT NULL GROUP BY folder, player_id
+)
+SELECT p.folder, p.player_id, coalesce(c.lineups, 0) AS lineups, coalesce(h.holding, 0) AS holding,
+       CASE WHEN coalesce(c.lineups, 0) = 0 THEN 0.0 ELSE coalesce(h.holding, 0) / c.lineups END AS own
+FROM players p LEFT JOIN counts c ON p.folder = c.folder
+LEFT JOIN held h ON p.folder = h.folder AND p.player_id = h.player_id
+"""
+
+LINEUP_AUDIT_SQL = rf"""
+WITH lineups AS (
+  SELECT row_id, {_FOLDER_SQL} AS folder,
+         list_filter([g1, g2, g3, g4, g5, g6], lambda x: x IS NOT NULL) AS ids FROM lineup_uploads
+), salaries AS (
+  SELECT {_FOLDER_SQL} AS folder, player_id, min(salary) AS salary FROM slate_salaries GROUP BY ALL
+), distinct_ids AS (
+  SELECT row_id, folder, unnest(list_distinct(ids)) AS player_id FROM lineups
+), priced AS (
+  SELECT d.row_id, count(*) FILTER (WHERE s.salary IS NULL) AS unknown, sum(s.salary) AS total
+  FROM distinct_ids d LEFT JOIN salaries s ON d.folder = s.folder AND d.player_id = s.player_id
+  GROUP BY d.row_id
+), audited AS (
+  SELECT l.row_id, l.folder, CAST(len(l.ids) AS INT) AS filled, CAST(len(list_distinct(l.ids)) AS INT) AS distinct_ids,
+         CAST(coalesce(p.unknown, 0) AS INT) AS unknown, p.total,
+         count(*) OVER (PARTITION BY l.folder, list_sort(list_distinct(l.ids))) AS repeats
+  FROM lineups l LEFT JOIN priced p ON l.row_id = p.row_id
+), flagged AS (
+  SELECT *, (filled = 6 AND distinct_ids = 6 AND unknown = 0) AS complete FROM audited
+)
+SELECT row_id, folder, filled, distinct_ids, unknown, complete,
+       CASE WHEN complete THEN CAST(total AS BIGINT) END AS total_salary,
+       CASE WHEN complete THEN total > 50000 END AS over_cap, repeats
+FROM flagged
+"""
+
+
 def folder_of(source_file: F.Column) -> F.Column:
     """The path up to its last '/'."""
     return F.regexp_extract(source_file, r"^(.*)/[^/]*$", 1)
