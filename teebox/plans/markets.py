@@ -104,7 +104,7 @@ def player_event_summary_from(finish: DataFrame) -> DataFrame:
 BEST_PRICE_SQL = f"""
 WITH odds_long AS ({ODDS_LONG_SQL})
 SELECT event_id, year, market, dg_id, min(close_odds) AS best_close_odds,
-       first(book ORDER BY close_odds, book) AS best_book, count(*) AS books
+       first(book ORDER BY close_odds, book NULLS LAST) AS best_book, count(*) AS books
 FROM odds_long WHERE close_odds IS NOT NULL
 GROUP BY event_id, year, market, dg_id
 """
@@ -129,7 +129,8 @@ def best_price_from(odds_long: DataFrame) -> DataFrame:
     """Lowest closing probability (longest price) per player, market and event, and its book."""
     priced = odds_long.where(F.col("close_odds").isNotNull())
     best = priced.groupBy(*EVENT, "market", "dg_id").agg(
-        F.min(F.struct("close_odds", "book")).alias("b"), F.count(F.lit(1)).alias("books"))
+        F.min(F.struct("close_odds", F.col("book").isNull().alias("_no_book"), "book")).alias("b"),
+        F.count(F.lit(1)).alias("books"))
     return best.select(*EVENT, "market", "dg_id", F.col("b.close_odds").alias("best_close_odds"),
                        F.col("b.book").alias("best_book"), "books")
 

@@ -455,9 +455,12 @@ def lineup_audit_from(salaries: DataFrame, lineups: DataFrame, cap: int = SALARY
     priced = distinct_ids.join(_salary_by_id(salaries), ["folder", "player_id"], "left")
     per_row = priced.groupBy("row_id").agg(
         F.count_if(F.col("salary").isNull()).alias("_unknown"), F.sum("salary").alias("_total"))
-    w_set = Window.partitionBy("folder", "_set")
-    rows = base.withColumn("_set", F.array_sort(F.array_distinct("_ids"))).withColumn(
-        "repeats", F.count(F.lit(1)).over(w_set))
+    # Repeats are counted with a partial aggregate and joined back, so that a
+    # lineup uploaded very many times adds one count per task, not one
+    # buffered window partition.
+    with_set = base.withColumn("_set", F.array_sort(F.array_distinct("_ids")))
+    repeats = with_set.groupBy("folder", "_set").agg(F.count(F.lit(1)).alias("repeats"))
+    rows = with_set.join(repeats, ["folder", "_set"], "inner")
     out = rows.join(per_row, "row_id", "left")
     filled = F.size("_ids")
     distinct = F.size(F.array_distinct("_ids"))

@@ -68,6 +68,21 @@ def _record_list(v: Column, feed: Column) -> Column:
     return out
 
 
+GUARD_COLUMNS = ("_v", "_records", "reason", "valid")
+
+
+def parse_once(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Adds ``out``: column ``text`` parsed as VARIANT, computed once per row.
+
+    The parse is the output of a generator (``inline`` over a one-element
+    array).  Catalyst cannot push a filter on a generator's output below
+    the generator, so a later filter on anything derived from the parsed
+    value reads the column instead of inlining the parse (which would parse
+    every document once in the filter and again in the projection).
+    """
+    return df.select("*", F.inline(F.array(F.struct(F.try_parse_json(text).alias(out)))))
+
+
 def guard(responses: DataFrame) -> DataFrame:
     """Adds ``_v`` (parsed body), ``_records``, ``valid`` and ``reason``.
 
@@ -76,7 +91,7 @@ def guard(responses: DataFrame) -> DataFrame:
     field is missing or not a list, and null for a usable response.  An
     empty list is usable.
     """
-    parsed = responses.withColumn("_v", F.try_parse_json("body"))
+    parsed = parse_once(responses.drop(*GUARD_COLUMNS), "body", "_v")
     is_object = F.col("_v").isNotNull() & F.col("body").rlike(r"^\s*\{")
     return (
         parsed.withColumn("_records", F.when(is_object, _record_list(F.col("_v"), F.col("feed"))))

@@ -20,14 +20,36 @@ NAME_ALIASES = "name_aliases"
 
 SLATE_TABLES = (SLATE_SALARIES, SLATE_PROJECTIONS, LINEUP_UPLOADS, CONTEST_STANDINGS, PRICE_LINES)
 
+# Tables whose rows carry documents (JSON bodies, HTML) that jobs parse.
+DOCUMENT_TABLES = (FEED_RESPONSES, COURSE_PAGES)
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Lazy scan of one landed table."""
-    return spark.read.parquet(table_path(root, name))
+    """Lazy scan of one landed table.
+
+    Document tables are given a parallelism floor: parsing runs in the
+    scan's stage, so a table landed as a few large row groups would
+    otherwise be parsed by a few tasks.
+    """
+    df = spark.read.parquet(table_path(root, name))
+    return with_parallelism_floor(df) if name in DOCUMENT_TABLES else df
+
+
+def with_parallelism_floor(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least the session's default parallelism.
+
+    Only a scan with fewer partitions than the cluster has cores is dealt
+    round-robin into that many; a large table already scans in many tasks
+    and is returned unchanged, with no shuffle added.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
 
 
 class Tables:
