@@ -196,13 +196,22 @@ def feature_table(spark: SparkSession, root: str) -> DataFrame:
     return _feature_table(spark, root, unpruned_features(spark, root))
 
 
+def feature_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Write and return the (dg_id, event_id, year) keys of the feature table.
+
+    Ordering and splitting read the keys several times; staging them once
+    keeps each read from re-running the feed parsing and merges.
+    """
+    return write_stage(unpruned_features(spark, root).select(*KEYS), spark, root, "feature_keys", ("year",))
+
+
 def event_ordinal(spark: SparkSession, root: str) -> DataFrame:
-    return event_ordinal_from(unpruned_features(spark, root))
+    return event_ordinal_from(feature_keys(spark, root))
 
 
 def training_rows(spark: SparkSession, root: str) -> DataFrame:
     """Each feature row with its event order and split; both sets are written."""
-    rows = write_stage(training_rows_from(unpruned_features(spark, root)), spark, root, "training_rows")
+    rows = write_stage(training_rows_from(feature_keys(spark, root)), spark, root, "training_rows")
     for split in ("training", "validation"):
         rows.where(F.col("split") == split).write.mode("overwrite").parquet(
             stage_path(spark, root, f"{split}_set"))
@@ -235,7 +244,7 @@ def chronological_order(spark: SparkSession, root: str) -> DataFrame:
 
 def chrono_split(spark: SparkSession, root: str) -> DataFrame:
     catalog = event_catalog_from(read_table(spark, root, EVENT_LIST))
-    return chrono_split_from(unpruned_features(spark, root), chronological_order_from(catalog))
+    return chrono_split_from(feature_keys(spark, root), chronological_order_from(catalog))
 
 
 STAGES = ("odds_long", "dfs_long", "predictions_long")
