@@ -128,3 +128,47 @@ def test_lineup_audit(spark):
     exposure = {r["player_id"]: (r["lineups"], r["holding"]) for r in
                 lineup_exposure_from(_salaries(spark), lineups).collect()}
     assert exposure[1] == (7, 6) and exposure[7] == (7, 1) and len(exposure) == 7
+
+
+def _brute_best(players, cap=50000, size=6):
+    import itertools
+    best = None
+    for combo in itertools.combinations(players, size):
+        if sum(s for s, _ in combo) <= cap:
+            total = sum(p for _, p in combo)
+            best = total if best is None or total > best else best
+    return best
+
+
+def test_best_lineup_matches_brute_force(spark):
+    import random
+
+    from teebox.plans.slates import best_lineup_value_from
+
+    rng = random.Random(11)
+    sal_rows, proj_rows, expected = [], [], {}
+    rid = 0
+    for f in range(4):
+        folder = f"slates/2024-0{f + 1}-01 Event {f}"
+        field = []
+        for i in range(11 if f < 3 else 5):  # the last slate is too small for a lineup
+            rid += 1
+            salary = rng.randrange(6000, 11001, 100)
+            fpts = round(rng.uniform(20, 90), 2)
+            sal_rows.append((rid, f"{folder}/DKSalaries.csv", "G", f"N{i}", f"Player {i}", 1000 * f + i, "G",
+                             salary, None, "", 40.0))
+            proj_rows.append((rid, f"{folder}/projections_draftkings.csv", i, f" player {i} ", fpts, 5.0, 1.0, 0.0,
+                              salary))
+            field.append((salary, fpts))
+        expected[folder] = _brute_best(field)
+    salaries = spark.createDataFrame(sal_rows, SAL)
+    projections = spark.createDataFrame(
+        proj_rows, "row_id bigint, source_file string, player_id bigint, name string, fpts double, proj_own double, "
+                   "ceil double, floor double, salary bigint")
+    got = {r["folder"]: r["best_fpts"] for r in best_lineup_value_from(salaries, projections).collect()}
+    assert set(got) == set(expected)
+    for folder, best in expected.items():
+        if best is None:
+            assert got[folder] is None
+        else:
+            assert got[folder] == pytest.approx(best)
