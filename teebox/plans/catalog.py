@@ -50,6 +50,21 @@ FROM (SELECT DISTINCT event_id, calendar_year FROM event_list)
 """
 
 
+def _values_sql(name: str, values) -> str:
+    return f"(SELECT unnest([{', '.join(repr(v) for v in values)}]) AS {name})"
+
+
+FEED_MANIFEST_SQL = f"""
+WITH cat AS ({EVENT_CATALOG_SQL})
+SELECT 'odds' AS feed, event_id, year, market, book, CAST(NULL AS VARCHAR) AS site
+FROM cat, {_values_sql("market", MARKETS)}, {_values_sql("book", BOOKS)}
+UNION ALL
+SELECT 'dfs', event_id, year, NULL, NULL, site FROM cat, {_values_sql("site", SITES)}
+UNION ALL
+SELECT 'preds', event_id, year, NULL, NULL, NULL FROM cat WHERE archived_preds IS DISTINCT FROM 'no'
+"""
+
+
 def event_catalog_from(event_list: DataFrame) -> DataFrame:
     """One typed row per (event_id, year).
 

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from teebox.functions.keys import whole_number, whole_number_sql
-from teebox.plans.catalog import archived_filter, event_catalog_from
+from teebox.plans.catalog import EVENT_CATALOG_SQL, archived_filter, event_catalog_from
 from teebox.sources.payloads import (
     DFS_FIELDS,
     ODDS_FIELDS,
     PREDS_FIELDS,
+    RECORD_FIELD,
     REQUEST_KEY,
     body_string,
     explode_records,
@@ -48,32 +49,65 @@ SELECT response_id, feed, event_id, year, status, reason FROM (
 ) WHERE reason IS NOT NULL
 """
 
-ODDS_LONG_SQL = f"""
+_SQL_TYPES = {"double": "DOUBLE", "bigint": "BIGINT", "string": "VARCHAR"}
+
+
+def _long_sql(feed: str, field: str, key: tuple[str, ...], fields, body_name: bool) -> str:
+    """DuckDB text of a feed's long table: latest valid response per request, one row per record."""
+    typed = []
+    for n, t in fields:
+        text = f"json_extract_string(rec, '$.{n}')"
+        typed.append(f"trim({text}) AS {n}" if n == "player_name" else f"TRY_CAST({text} AS {_SQL_TYPES[t]}) AS {n}")
+    name = ", trim(json_extract_string(doc, '$.event_name')) AS event_name" if body_name else ""
+    return f"""
 WITH parsed AS (
-  SELECT *, CASE WHEN json_valid(body) THEN body END AS doc FROM feed_responses WHERE feed = 'odds'
+  SELECT *, CASE WHEN json_valid(body) THEN body END AS doc FROM feed_responses WHERE feed = '{feed}'
 ), valid AS (
-  SELECT * FROM parsed WHERE json_type(doc) = 'OBJECT' AND json_type(doc, '$.odds') = 'ARRAY'
+  SELECT * FROM parsed WHERE json_type(doc) = 'OBJECT' AND json_type(doc, '$.{field}') = 'ARRAY'
 ), latest AS (
   SELECT * FROM valid
-  QUALIFY row_number() OVER (PARTITION BY event_id, year, market, book
-                             ORDER BY fetched_at DESC, response_id DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY {", ".join(key)} ORDER BY fetched_at DESC, response_id DESC) = 1
 ), recs AS (
-  SELECT event_id, year, market, book, response_id, trim(json_extract_string(doc, '$.event_name')) AS event_name,
-         unnest(json_extract(doc, '$.odds[*]')) AS rec,
-         unnest(range(CAST(json_array_length(doc, '$.odds') AS BIGINT))) AS pos
+  SELECT {", ".join(key)}, response_id{name},
+         unnest(json_extract(doc, '$.{field}[*]')) AS rec,
+         unnest(range(CAST(json_array_length(doc, '$.{field}') AS BIGINT))) AS pos
   FROM latest
 ), typed AS (
   SELECT *, {whole_number_sql("json_extract_string(rec, '$.dg_id')")} AS dg_id FROM recs
 )
-SELECT event_id, year, market, book, dg_id, event_name,
-       TRY_CAST(json_extract_string(rec, '$.open_odds') AS DOUBLE) AS open_odds,
-       TRY_CAST(json_extract_string(rec, '$.close_odds') AS DOUBLE) AS close_odds,
-       response_id
+SELECT {", ".join(key)}, dg_id{", event_name" if body_name else ""}, {", ".join(typed)}, response_id
 FROM typed WHERE dg_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY response_id, dg_id ORDER BY pos) = 1
 """
 
 
+ODDS_LONG_SQL = _long_sql("odds", "odds", REQUEST_KEY["odds"], ODDS_FIELDS, True)
+DFS_LONG_SQL = _long_sql("dfs", "dfs_points", REQUEST_KEY["dfs"], DFS_FIELDS, True)
+
+PREDICTIONS_LONG_SQL = f"""
+WITH p AS ({_long_sql("preds", "baseline", REQUEST_KEY["preds"], PREDS_FIELDS, False)}),
+kept AS (SELECT event_id, year, event_name FROM ({EVENT_CATALOG_SQL}) WHERE archived_preds IS DISTINCT FROM 'no')
+SELECT p.event_id, p.year, p.dg_id, kept.event_name, p.player_name, p.win, p.top_5, p.top_10, p.top_20,
+       p.make_cut, p.response_id
+FROM p JOIN kept ON p.event_id = kept.event_id AND p.year = kept.year
+"""
+
+def _record_ids_sql(feed: str, field: str) -> str:
+    return f"""
+  SELECT response_id, feed, event_id, year, {whole_number_sql("json_extract_string(rec, '$.dg_id')")} AS dg_id
+  FROM (SELECT *, unnest(json_extract(doc, '$.{field}[*]')) AS rec FROM parsed
+        WHERE feed = '{feed}' AND json_type(doc) = 'OBJECT' AND json_type(doc, '$.{field}') = 'ARRAY')"""
+
+
+DUPLICATE_PAYLOAD_KEYS_SQL = f"""
+WITH parsed AS (SELECT *, CASE WHEN json_valid(body) THEN body END AS doc FROM feed_responses),
+ids AS ({" UNION ALL ".join(_record_ids_sql(f, r) for f, r in RECORD_FIELD.items())})
+SELECT response_id, feed, event_id, year, dg_id, count(*) AS copies
+FROM ids WHERE dg_id IS NOT NULL
+GROUP BY response_id, feed, event_id, year, dg_id HAVING count(*) >= 2
+"""
+
+
 def _feed(responses: DataFrame, feed: str) -> DataFrame:
     return guard(responses.where(F.col("feed") == feed))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from teebox.functions.finish import finish_parts
 from teebox.plans.catalog import event_catalog_from
-from teebox.plans.feeds import ODDS_LONG_SQL, dfs_long_from, odds_long_from, predictions_long_from
+from teebox.plans.feeds import DFS_LONG_SQL, ODDS_LONG_SQL, dfs_long_from, odds_long_from, predictions_long_from
 from teebox.sources.tables import EVENT_LIST, FEED_RESPONSES, read_table
 
 EVENT = ("event_id", "year")
@@ -100,6 +100,23 @@ def player_event_summary_from(finish: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- prices
 
+# Reference SQL (DuckDB, tables as views) for the typed results.
+FINISH_NORMALIZE_SQL = f"""
+WITH d AS ({DFS_LONG_SQL}), t AS (SELECT *, upper(trim(fin_text)) AS u FROM d)
+SELECT event_id, year, site, dg_id, fin_text,
+       CASE WHEN regexp_full_match(u, '[0-9]+') THEN TRY_CAST(u AS BIGINT)
+            WHEN regexp_full_match(u, 'T[0-9]+') THEN TRY_CAST(substr(u, 2) AS BIGINT) END AS position,
+       CASE WHEN regexp_full_match(u, '[0-9]+') OR u IN ('CUT', 'WD', 'DQ') THEN false
+            WHEN regexp_full_match(u, 'T[0-9]+') THEN true END AS tied,
+       CASE WHEN regexp_full_match(u, 'T?[0-9]+') THEN 'finished' WHEN u IN ('CUT', 'WD', 'DQ') THEN u END AS status
+FROM t
+"""
+
+SALARY_VALUE_SQL = f"""
+SELECT event_id, year, site, dg_id, salary, total_pts, total_pts / nullif(salary, 0) * 1000 AS value
+FROM ({DFS_LONG_SQL})
+"""
+
 # Reference SQL (DuckDB, tables as views) for the price reports.
 BEST_PRICE_SQL = f"""
 WITH odds_long AS ({ODDS_LONG_SQL})
