@@ -37,13 +37,13 @@ PREDS_LONG_COLUMNS = ("event_id", "year", "dg_id", "event_name", "player_name",
 
 # Reference SQL (DuckDB, tables as views).  The guard: a JSON object whose
 # feed-specific record field is a list.
-_RECORD_FIELD_SQL = "CASE feed WHEN 'odds' THEN '$.odds' WHEN 'dfs' THEN '$.dfs_points' WHEN 'preds' THEN '$.baseline' END"
+RECORD_FIELD_SQL = "CASE feed WHEN 'odds' THEN '$.odds' WHEN 'dfs' THEN '$.dfs_points' WHEN 'preds' THEN '$.baseline' END"
 
 PAYLOAD_REJECTS_SQL = f"""
 WITH parsed AS (SELECT *, CASE WHEN json_valid(body) THEN body END AS doc FROM feed_responses)
 SELECT response_id, feed, event_id, year, status, reason FROM (
   SELECT *, CASE WHEN coalesce(json_type(doc), '') <> 'OBJECT' THEN 'not_json'
-                 WHEN coalesce(json_type(doc, {_RECORD_FIELD_SQL}), '') <> 'ARRAY' THEN 'no_record_list'
+                 WHEN coalesce(json_type(doc, {RECORD_FIELD_SQL}), '') <> 'ARRAY' THEN 'no_record_list'
             END AS reason
   FROM parsed
 ) WHERE reason IS NOT NULL

@@ -112,6 +112,41 @@ SELECT event_id, year, site, dg_id, fin_text,
 FROM t
 """
 
+_RESULT_SQL = f"""
+SELECT * FROM ({FINISH_NORMALIZE_SQL}) WHERE site IN ('draftkings', 'fanduel')
+QUALIFY row_number() OVER (PARTITION BY event_id, year, dg_id
+                           ORDER BY CASE site WHEN 'draftkings' THEN 0 ELSE 1 END) = 1
+"""
+
+BET_SETTLEMENT_SQL = f"""
+WITH o AS ({ODDS_LONG_SQL}), r AS ({_RESULT_SQL})
+SELECT o.event_id, o.year, o.book, o.dg_id, o.close_odds,
+       CAST(CASE WHEN r.status IS NULL THEN NULL WHEN r.position = 1 AND r.status = 'finished' THEN 1 ELSE 0 END
+            AS INT) AS outcome_numeric,
+       CASE WHEN r.status IS NULL THEN NULL WHEN r.position = 1 AND r.status = 'finished' THEN 'paid in full'
+            ELSE 'loss' END AS outcome_text
+FROM o LEFT JOIN r ON o.event_id = r.event_id AND o.year = r.year AND o.dg_id = r.dg_id
+WHERE o.market = 'win'
+"""
+
+PLAYER_EVENT_SUMMARY_SQL = f"""
+SELECT dg_id, count(*) AS events, count(*) FILTER (WHERE status = 'finished') AS made_cut,
+       count(*) FILTER (WHERE position = 1) AS wins, count(*) FILTER (WHERE position <= 10) AS top_10,
+       min(position) AS best_finish
+FROM ({_RESULT_SQL}) WHERE status IS NOT NULL GROUP BY dg_id
+"""
+
+EVENT_CUT_SUMMARY_SQL = f"""
+SELECT event_id, year, site, count(*) AS field,
+       count(*) FILTER (WHERE status = 'finished') AS finished, count(*) FILTER (WHERE status = 'CUT') AS cut,
+       count(*) FILTER (WHERE status = 'WD') AS wd, count(*) FILTER (WHERE status = 'DQ') AS dq,
+       count(*) FILTER (WHERE status IS NULL) AS unknown, count(*) FILTER (WHERE position = 1) AS winners,
+       CASE WHEN count(*) FILTER (WHERE position = 1 AND NOT tied) = 1
+            THEN max(dg_id) FILTER (WHERE position = 1 AND NOT tied) END AS winner_dg_id,
+       max(position) FILTER (WHERE status = 'finished') AS lowest_made
+FROM ({FINISH_NORMALIZE_SQL}) GROUP BY event_id, year, site
+"""
+
 SALARY_VALUE_SQL = f"""
 SELECT event_id, year, site, dg_id, salary, total_pts, total_pts / nullif(salary, 0) * 1000 AS value
 FROM ({DFS_LONG_SQL})

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from teebox.plans.catalog import SITES, event_catalog_from, feed_manifest_from
+from teebox.plans.catalog import EVENT_CATALOG_SQL, FEED_MANIFEST_SQL, SITES, event_catalog_from, feed_manifest_from
+from teebox.plans.feeds import RECORD_FIELD_SQL
 from teebox.sources.payloads import guard
 from teebox.sources.tables import EVENT_LIST, FEED_RESPONSES, read_table
 
@@ -13,6 +14,37 @@ EVENT = ("event_id", "year")
 REQUEST = ("feed", "event_id", "year", "market", "book", "site")
 
 
+# Reference SQL (DuckDB, tables as views) for the operational reports.
+_GUARDED_SQL = f"""
+SELECT *, coalesce(json_type(doc) = 'OBJECT' AND json_type(doc, {RECORD_FIELD_SQL}) = 'ARRAY', false) AS valid
+FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS doc FROM feed_responses)
+"""
+
+FETCH_ACTIVITY_SQL = f"""
+WITH g AS ({_GUARDED_SQL}), cat AS ({EVENT_CATALOG_SQL})
+SELECT g.event_id, g.year, g.feed, count(*) AS attempts, count(*) FILTER (WHERE g.valid) AS valid,
+       count(*) FILTER (WHERE CAST(g.fetched_at AS DATE) > cat.event_completed + 1) AS late,
+       min(g.fetched_at) AS first_fetch, max(g.fetched_at) AS last_fetch
+FROM g LEFT JOIN cat ON g.event_id = cat.event_id AND g.year = cat.year
+GROUP BY g.event_id, g.year, g.feed
+"""
+
+MISSING_FEEDS_SQL = f"""
+WITH m AS ({FEED_MANIFEST_SQL}),
+a AS (
+  SELECT feed, event_id, year, market, book, site, count(*) AS attempts, bool_or(valid) AS any_valid
+  FROM ({_GUARDED_SQL}) GROUP BY feed, event_id, year, market, book, site
+)
+SELECT m.feed, m.event_id, m.year, m.market, m.book, m.site,
+       CASE WHEN a.attempts IS NULL THEN 'never_fetched' ELSE 'invalid_only' END AS status,
+       coalesce(a.attempts, 0) AS attempts
+FROM m LEFT JOIN a ON m.feed = a.feed AND m.event_id IS NOT DISTINCT FROM a.event_id
+  AND m.year IS NOT DISTINCT FROM a.year AND m.market IS NOT DISTINCT FROM a.market
+  AND m.book IS NOT DISTINCT FROM a.book AND m.site IS NOT DISTINCT FROM a.site
+WHERE NOT coalesce(a.any_valid, false)
+"""
+
+
 def fetch_activity_from(responses: DataFrame, catalog: DataFrame) -> DataFrame:
     """Attempts, valid responses, late re-fetches and time span per event and feed.
 
