@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from teebox.functions.finish import finish_parts
 from teebox.plans.catalog import event_catalog_from
-from teebox.plans.feeds import DFS_LONG_SQL, ODDS_LONG_SQL, dfs_long_from, odds_long_from, predictions_long_from
+from teebox.plans.feeds import DFS_LONG_SQL, ODDS_LONG_SQL, PREDICTIONS_LONG_SQL, dfs_long_from, odds_long_from, predictions_long_from
 from teebox.sources.tables import EVENT_LIST, FEED_RESPONSES, read_table
 
 EVENT = ("event_id", "year")
@@ -147,6 +147,14 @@ SELECT event_id, year, site, count(*) AS field,
 FROM ({FINISH_NORMALIZE_SQL}) GROUP BY event_id, year, site
 """
 
+EXPECTED_VALUE_SQL = f"""
+SELECT o.event_id, o.year, o.book, o.dg_id, p.win AS p_model, o.close_odds AS p_book,
+       p.win / nullif(o.close_odds, 0) - 1 AS ev
+FROM ({ODDS_LONG_SQL}) o JOIN ({PREDICTIONS_LONG_SQL}) p
+  ON o.event_id = p.event_id AND o.year = p.year AND o.dg_id = p.dg_id
+WHERE o.market = 'win'
+"""
+
 SALARY_VALUE_SQL = f"""
 SELECT event_id, year, site, dg_id, salary, total_pts, total_pts / nullif(salary, 0) * 1000 AS value
 FROM ({DFS_LONG_SQL})

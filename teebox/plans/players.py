@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from teebox.functions.names import first_last
 from teebox.plans.catalog import archived_filter, event_catalog_from
-from teebox.plans.features import chronological_order_from
-from teebox.plans.feeds import dfs_long_from, odds_long_from, predictions_long_from
+from teebox.plans.features import CHRONOLOGICAL_ORDER_SQL, chronological_order_from
+from teebox.plans.feeds import DFS_LONG_SQL, dfs_long_from, odds_long_from, predictions_long_from
 from teebox.sources.payloads import PREDS_FIELDS, explode_records, guard
 from teebox.sources.tables import EVENT_LIST, FEED_RESPONSES, read_table
 
@@ -20,6 +20,29 @@ EVENT = ("event_id", "year")
 FORM_WINDOW = 5
 
 
+def _dk_history_sql(measure: str) -> str:
+    """DuckDB text: DraftKings rows with ``measure`` of catalog events, with their completion order."""
+    return f"""
+SELECT d.dg_id, d.event_id, d.year, d.{measure}, c."order" AS ord
+FROM ({DFS_LONG_SQL}) d JOIN ({CHRONOLOGICAL_ORDER_SQL}) c ON d.event_id = c.event_id AND d.year = c.year
+WHERE d.site = 'draftkings' AND d.{measure} IS NOT NULL
+"""
+
+
+# Reference SQL (DuckDB, tables as views) for the player histories.
+SALARY_TREND_SQL = f"""
+SELECT dg_id, event_id, year, salary, lag(salary) OVER w AS prev_salary, salary - lag(salary) OVER w AS change
+FROM ({_dk_history_sql("salary")}) WINDOW w AS (PARTITION BY dg_id ORDER BY ord)
+"""
+
+PLAYER_FORM_SQL = f"""
+SELECT dg_id, event_id, year, total_pts, CAST(count(total_pts) OVER w AS INT) AS prior_events,
+       avg(total_pts) OVER w AS form
+FROM ({_dk_history_sql("total_pts")})
+WINDOW w AS (PARTITION BY dg_id ORDER BY ord ROWS BETWEEN {FORM_WINDOW} PRECEDING AND 1 PRECEDING)
+"""
+
+
 def _dk_rows_in_time_order(dfs_long: DataFrame, chrono: DataFrame, measure: str) -> DataFrame:
     rows = dfs_long.where((F.col("site") == "draftkings") & F.col(measure).isNotNull())
     return rows.join(chrono.select(*EVENT, "order"), list(EVENT), "inner")
