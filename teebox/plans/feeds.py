@@ -109,7 +109,8 @@ GROUP BY response_id, feed, event_id, year, dg_id HAVING count(*) >= 2
 
 
 def _feed(responses: DataFrame, feed: str) -> DataFrame:
-    return guard(responses.where(F.col("feed") == feed))
+    """One feed's raw responses; ``latest_valid`` and ``guard`` parse them."""
+    return responses.where(F.col("feed") == feed)
 
 
 # ---------------------------------------------------------------- odds
@@ -128,7 +129,7 @@ def odds_long_from(responses: DataFrame) -> DataFrame:
 def odds_fetch_history_from(responses: DataFrame) -> DataFrame:
     """Every valid odds response, superseded fetches included, one row per player."""
     rows = explode_records(
-        _feed(responses, "odds").where("valid"),
+        guard(_feed(responses, "odds")).where("valid"),
         ODDS_FIELDS,
         ["response_id", "event_id", "year", "market", "book", "fetched_at"],
     )

@@ -91,6 +91,8 @@ def guard(responses: DataFrame) -> DataFrame:
     field is missing or not a list, and null for a usable response.  An
     empty list is usable.
     """
+    # Guard columns from an earlier guard are replaced; pass raw responses
+    # where possible, since the earlier parse still runs if its rows are used.
     parsed = parse_once(responses.drop(*GUARD_COLUMNS), "body", "_v")
     is_object = F.col("_v").isNotNull() & F.col("body").rlike(r"^\s*\{")
     return (
