@@ -17,7 +17,7 @@ from teebox.operators.ordering import ordinal
 from teebox.operators.prune import fill_counts, prune_decisions, prune_sparse
 from teebox.operators.widen import widen
 from teebox.plans.catalog import BOOKS, EVENT_CATALOG_SQL as CATALOG_SQL, MARKETS, SITES, event_catalog_from
-from teebox.plans.feeds import dfs_long_from, odds_long_from, predictions_long_from
+from teebox.plans.feeds import DFS_LONG_SQL, dfs_long_from, odds_long_from, predictions_long_from
 from teebox.sources.stages import read_stage, stage_exists, stage_path, write_stage
 from teebox.sources.tables import EVENT_LIST, FEED_RESPONSES, read_table
 
@@ -43,6 +43,16 @@ PREDICTION_COLUMNS = ("player_name", "win", "top_5", "top_10", "top_20", "make_c
 
 HOLDOUT_EVENTS = 3
 
+# Reference SQL (DuckDB, tables as views): DFS results widened by site.
+DFS_WIDE_SQL = f"""
+WITH d AS ({DFS_LONG_SQL}),
+names AS (SELECT event_id, year, min(event_name) AS event_name FROM d GROUP BY event_id, year)
+SELECT d.dg_id, d.event_id, d.year, names.event_name,
+       {", ".join(f"max(d.{m}) FILTER (WHERE d.site = '{s}') AS {s}_{suffix}" for s in SITES for m, suffix in DFS_MEASURES)}
+FROM d JOIN names ON d.event_id = names.event_id AND d.year = names.year
+GROUP BY d.dg_id, d.event_id, d.year, names.event_name
+"""
+
 # Reference SQL (DuckDB, tables as views): catalog events in completion order.
 CHRONOLOGICAL_ORDER_SQL = f"""
 SELECT event_id, year, event_completed,
