@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +50,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc._jsc.sc().getCheckpointDir().get()
 
 
+def run_table(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new folder of shared storage and read back.
+
+    Use it where a later step reads a result more than once, or where a lost
+    executor should not cost the whole lineage.  Every call has a folder of
+    its own, so no later run can change what this one still reads.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/teebox-runs/{uuid.uuid4().hex}/{label}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def stage_root(spark: SparkSession) -> str:
     explicit = spark.conf.get(STAGE_DIR_CONF, None)
     if explicit:
