@@ -50,6 +50,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc._jsc.sc().getCheckpointDir().get()
 
 
+def run_folder(spark: SparkSession, label: str) -> str:
+    """A path in shared storage that no other call has been given."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/teebox-runs/{uuid.uuid4().hex}/{label}"
+
+
 def run_table(df: DataFrame, label: str) -> DataFrame:
     """``df`` written to a new folder of shared storage and read back.
 
@@ -57,10 +62,9 @@ def run_table(df: DataFrame, label: str) -> DataFrame:
     executor should not cost the whole lineage.  Every call has a folder of
     its own, so no later run can change what this one still reads.
     """
-    spark = df.sparkSession
-    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/teebox-runs/{uuid.uuid4().hex}/{label}"
+    path = run_folder(df.sparkSession, label)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def stage_root(spark: SparkSession) -> str:
