@@ -34,6 +34,8 @@ PERCENT = 75
 SKETCH, SHARED = 32, 11
 #: The same for the sketches of documents that the first comparison leaves apart.
 WIDE_SKETCH, WIDE_SHARED = 256, 155
+#: Standard deviations from the expected number of shared values that leave the same chance.
+DEVIATIONS = 5.2
 #: Estimates from 32 values have a standard deviation of 0.08 for a pair at the limit, so such a pair is six of them above this.
 LEAST_ESTIMATE = 0.3
 BROADCAST_ROWS = 2_000_000
@@ -89,17 +91,19 @@ def _similar_udf(left: pa.Array, right: pa.Array) -> pa.Array:
 
 
 def rare_values(sets: DataFrame, width: int, shared: int) -> DataFrame:
-    """``value, id, n, rest``: every set under the rarest values of its sketch, without those that no other set has.
+    """``value, before, id, n, rest``: every set under the rarest values of its sketch, without those that no other set has.
 
-    ``rest`` counts the sketch's values from this one on, rarest first.  A set
-    isn't indexed under values with fewer left than a similar pair shares.
+    ``rest`` counts the sketch's values from this one on, rarest first, and
+    ``before`` is the value ahead of it.  A set isn't indexed under values with
+    fewer left than a similar pair shares.
     """
     values = sets.select("id", "n", F.explode("sketch").alias("value"))
     common = run_table(values.groupBy("value").agg(F.count("*").alias("often")).where("often > 1"), "common")
     per_set = values.join(common, "value").groupBy("id", "n").agg(F.array_sort(F.collect_list(F.struct("often", "value"))).alias("v"))
-    listed = per_set.select("id", "n", F.size("v").alias("size"), F.posexplode("v").alias("at", "v"))
+    listed = per_set.select("id", "n", F.size("v").alias("size"), F.posexplode(
+        F.transform("v", lambda x, i: F.struct(x.value.alias("value"), F.get(F.col("v.value"), i - 1).alias("before")))).alias("at", "v"))
     least = F.when(F.col("n") <= width, F.col("n") * PERCENT / 100).otherwise(shared)
-    return listed.select("v.value", "id", "n", (F.col("size") - F.col("at")).alias("rest")).where(F.col("rest") >= least)
+    return listed.select("v.value", "v.before", "id", "n", (F.col("size") - F.col("at")).alias("rest")).where(F.col("rest") >= least)
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
@@ -127,10 +131,14 @@ def pairs_across(groups: DataFrame, documents: DataFrame) -> DataFrame:
     rows = documents.select(F.col("doc_id").alias("id"), "text").join(few, "id", "left_semi").select("id", _sketch("text", WIDE_SKETCH).alias("s"))
     sets = run_table(rows.select("id", F.col("s.n_shingles").alias("n"), "s.sketch"), "wide")
     index = run_table(rare_values(sets, WIDE_SKETCH, WIDE_SHARED).join(groups, "id"), "wide-index")
-    one, other = (index.select("value", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "rest", "component"))) for side in "ab")
-    whole = F.greatest("n_a", "n_b") <= WIDE_SKETCH
-    must_share = F.when(whole, (F.col("n_a") + F.col("n_b")) * PERCENT / (100 + PERCENT)).otherwise(WIDE_SHARED)
-    may_share = F.least("rest_a", "rest_b") >= must_share
+    one, other = (index.select("value", *(F.col(c).alias(f"{c}_{side}") for c in ("before", "id", "n", "rest", "component"))) for side in "ab")
+    # Of the larger set, at least this share is in the other one if they are similar.  Its sketch is a random part of it.
+    larger = F.greatest("n_a", "n_b")
+    part = (F.col("n_a") + F.col("n_b")) * PERCENT / (100 + PERCENT) / larger
+    must_share = F.when(larger <= WIDE_SKETCH, (F.col("n_a") + F.col("n_b")) * PERCENT / (100 + PERCENT)).otherwise(
+        WIDE_SKETCH * part - DEVIATIONS * F.sqrt(WIDE_SKETCH * part * F.greatest(1 - part, F.lit(0.0))) - 1)
+    # Where both sets have the same value before this one, they have met there.
+    may_share = (F.least("rest_a", "rest_b") >= must_share) & F.coalesce(F.col("before_a") != F.col("before_b"), F.lit(True))
     rule = (one["value"] == other["value"]) & (F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b")) & _close("n_a", "n_b") & may_share
     return one.join(other, rule).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
 
