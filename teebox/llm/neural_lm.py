@@ -194,7 +194,7 @@ def train_model(training: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
     copies = training.select("text").mapInArrow(run, "weights array<double>, seen double").select(
         array_to_vector("weights").alias("w"), "seen", (F.spark_partition_id() % 64).alias("part"))
     parts = copies.groupBy("part").agg(Summarizer.mean(F.col("w"), F.col("seen")).alias("w"), F.sum("seen").alias("seen"))
-    mean = parts.groupBy(F.lit(0)).agg(vector_to_array(Summarizer.mean(F.col("w"), F.col("seen"))).alias("w")).first()
+    mean = parts.withColumn("all", F.lit(0)).groupBy("all").agg(vector_to_array(Summarizer.mean(F.col("w"), F.col("seen"))).alias("w")).first()
     return LogBilinear.from_flat(np.array(mean.w)) if mean else LogBilinear.start(vocabulary.class_counts())
 
 
