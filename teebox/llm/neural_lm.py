@@ -156,7 +156,9 @@ def learn_vocabulary(training: DataFrame) -> tuple[Vocabulary, DataFrame]:
     counts = run_table(counted, "counts")
     ends = training.count()
     types, tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    held = counts.orderBy(F.desc("n"), "word").limit(HELD_WORDS).collect()
+    # Through a table: collecting a sorted limit would send the driver as many rows from every task.
+    held = run_table(counts.orderBy(F.desc("n"), "word").limit(HELD_WORDS), "held").collect()
+    held.sort(key=lambda r: (-r.n, r.word))
     vocabulary = Vocabulary({bytes(r.word): i for i, r in enumerate(held)}, np.array([r.n for r in held], np.int64),
                             min(CLASSES, len(held)), ends, tokens + ends, types + (ends > 0))
     return vocabulary, counts
