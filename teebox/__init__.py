@@ -1,4 +1,4 @@
-"""teebox: tournament odds and daily-fantasy analytics as Spark DataFrame jobs.
+"""teebox: tournament odds and DFS analytics as Spark DataFrame jobs.
 
 The package turns landed feed responses (odds, DFS results, predictions),
 the event catalog, course statistics pages and per-event slate files into

@@ -64,11 +64,10 @@ def widen(
 
     ``cells`` lists the vocabulary tuples in output order; ``name(cell,
     measure)`` gives each column's name.  Rows whose cell is outside the
-    vocabulary are ignored.  Input should hold at most one row per (keys,
+    vocabulary fill no column, but their keys keep a row.  Input should hold at most one row per (keys,
     cell); otherwise the first non-null value is taken.
     """
-    tagged = long.select(*keys, cell_index(cell_cols, cells).alias("_cell"), *measures).where(
-        F.col("_cell").isNotNull())
+    tagged = long.select(*keys, cell_index(cell_cols, cells).alias("_cell"), *measures)
     aggs = [F.first(m, ignorenulls=True).alias(m) for m in measures]
     pivoted = tagged.groupBy(*keys).pivot("_cell", list(range(len(cells)))).agg(*aggs)
     single = len(measures) == 1

@@ -324,8 +324,7 @@ def line_movement_from(probs: DataFrame) -> DataFrame:
         "source_file", "line_no", "player_name", F.col("implied_prob").alias("odds_open"))
     c = probs.where(F.col("snapshot") == "close").select(
         "source_file", "line_no", F.col("implied_prob").alias("odds_close"))
-    both = o.join(c, ["source_file", "line_no"], "inner").where(
-        F.col("odds_open").isNotNull() & F.col("odds_close").isNotNull())
+    both = o.join(c, ["source_file", "line_no"], "inner")
     delta = F.col("odds_close") - F.col("odds_open")
     return both.select(
         "source_file", "line_no", "player_name", "odds_open", "odds_close", delta.alias("odds_delta"),

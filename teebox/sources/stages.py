@@ -93,8 +93,8 @@ def write_stage(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    stored = spark.read.parquet(path)
-    return stored.select(*df.columns)
+    # With the schema given, partition columns keep their type instead of being guessed from folder names.
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def read_stage(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -84,6 +84,6 @@ def odds_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 def live_best_price(spark: SparkSession, root: str) -> DataFrame:
     """Streaming board of the best current closing price per player, market and event."""
     p = _paths(spark, root, "live_board")
-    run_odds_ingest(spark, table_path(root, FEED_RESPONSES), p["table"], p["checkpoint"], p["quarantine"],
-                    board=p["board"])
-    return spark.read.parquet(p["board"]).select(*BOARD_COLUMNS)
+    run_odds_ingest(spark, table_path(root, FEED_RESPONSES), p["table"], p["checkpoint"], p["quarantine"])
+    # From the table itself: an event whose last price was withdrawn has no rows to refresh a stored board with.
+    return best_price_from(read_long(spark, p["table"], ODDS_LONG_COLUMNS)).select(*BOARD_COLUMNS)

@@ -126,4 +126,5 @@ def merge_batch(
 
 def read_long(spark: SparkSession, table: str, columns: Sequence[str]) -> DataFrame:
     """The stored long table without marker rows, in ``columns`` order."""
-    return spark.read.parquet(table).where(F.col("dg_id").isNotNull()).select(*columns)
+    stored = spark.read.parquet(table).withColumns({c: F.col(c).cast("bigint") for c in PARTITIONS})
+    return stored.where(F.col("dg_id").isNotNull()).select(*columns)
