@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from teebox.functions.keys import number_status, number_status_sql, whole_number, whole_number_sql
+from teebox.functions.names import strip
 from teebox.sources.tables import EVENT_LIST, read_table
 
 # Markets and books of the odds feed, in request order.
@@ -87,7 +88,7 @@ def event_catalog_from(event_list: DataFrame) -> DataFrame:
     return chosen.select(
         "event_id",
         "year",
-        F.trim(F.col("r.raw_name")).alias("event_name"),
+        strip(F.col("r.raw_name")).alias("event_name"),
         F.col("r.archived_preds").alias("archived_preds"),
         F.to_date(F.try_to_timestamp(F.col("r.event_completed"), F.lit("yyyy-MM-dd"))).alias("event_completed"),
     )

@@ -9,8 +9,12 @@ codegen's field limit, so only the final aggregation and joins see them.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from teebox.operators.merge import outer_merge
 from teebox.operators.ordering import ordinal
@@ -18,7 +22,7 @@ from teebox.operators.prune import fill_counts, prune_decisions, prune_sparse
 from teebox.operators.widen import widen
 from teebox.plans.catalog import BOOKS, EVENT_CATALOG_SQL as CATALOG_SQL, MARKETS, SITES, event_catalog_from
 from teebox.plans.feeds import DFS_LONG_SQL, dfs_long_from, odds_long_from, predictions_long_from
-from teebox.sources.stages import read_stage, stage_exists, stage_path, write_stage
+from teebox.sources.stages import latest_run, read_saved, run_table, save_run, write_stage
 from teebox.sources.tables import EVENT_LIST, FEED_RESPONSES, read_table
 
 KEYS = ("dg_id", "event_id", "year")
@@ -43,6 +47,10 @@ PREDICTION_COLUMNS = ("player_name", "win", "top_5", "top_10", "top_20", "make_c
 
 HOLDOUT_EVENTS = 3
 
+# Stages whose newest complete run other jobs start from.
+LONG_TABLES = "long_tables"
+TRAINING_CSV = "training_dataset_csv"
+
 # Reference SQL (DuckDB, tables as views): DFS results widened by site.
 DFS_WIDE_SQL = f"""
 WITH d AS ({DFS_LONG_SQL}),
@@ -110,10 +118,20 @@ def predictions_outer_join_from(
     return outer_merge(odds_dfs_outer_join_from(odds_long, dfs_long), preds, KEYS, coalesce=True)
 
 
-def feature_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _long_plans(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     responses = read_table(spark, root, FEED_RESPONSES)
     catalog = event_catalog_from(read_table(spark, root, EVENT_LIST))
-    return odds_long_from(responses), dfs_long_from(responses), predictions_long_from(responses, catalog)
+    return {"odds_long": odds_long_from(responses), "dfs_long": dfs_long_from(responses),
+            "predictions_long": predictions_long_from(responses, catalog)}
+
+
+def feature_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The long odds, DFS and prediction tables, written once as a run that later jobs can reuse.
+
+    Widening and merging read them several times; each feed's bodies are
+    parsed only here.
+    """
+    return tuple(save_run(spark, root, LONG_TABLES, _long_plans(spark, root), ("year",)).values())
 
 
 def unpruned_features(spark: SparkSession, root: str) -> DataFrame:
@@ -165,14 +183,12 @@ def chrono_split_from(features: DataFrame, chrono: DataFrame, holdout: int = HOL
 
 def odds_wide(spark: SparkSession, root: str) -> DataFrame:
     """Odds widened to one row per player and event."""
-    odds, _, _ = feature_inputs(spark, root)
-    return odds_wide_from(odds)
+    return odds_wide_from(run_table(odds_long_from(read_table(spark, root, FEED_RESPONSES)), "odds-long"))
 
 
 def dfs_wide(spark: SparkSession, root: str) -> DataFrame:
     """DFS results widened to one row per player and event."""
-    _, dfs, _ = feature_inputs(spark, root)
-    return dfs_wide_from(dfs)
+    return dfs_wide_from(run_table(dfs_long_from(read_table(spark, root, FEED_RESPONSES)), "dfs-long"))
 
 
 def odds_dfs_outer_join(spark: SparkSession, root: str) -> DataFrame:
@@ -220,12 +236,8 @@ def event_ordinal(spark: SparkSession, root: str) -> DataFrame:
 
 
 def training_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Each feature row with its event order and split; both sets are written."""
-    rows = write_stage(training_rows_from(feature_keys(spark, root)), spark, root, "training_rows")
-    for split in ("training", "validation"):
-        rows.where(F.col("split") == split).write.mode("overwrite").parquet(
-            stage_path(spark, root, f"{split}_set"))
-    return rows
+    """Each feature row with its event order and split; each set is written as a folder of its own."""
+    return write_stage(training_rows_from(feature_keys(spark, root)), spark, root, "training_rows", ("split",))
 
 
 def _with_order(features: DataFrame) -> DataFrame:
@@ -240,11 +252,40 @@ def training_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 
 def training_csv_export(spark: SparkSession, root: str) -> DataFrame:
-    """Write the training dataset as CSV with a header, overwriting earlier output."""
+    """Write the training dataset as CSV with a header and return the file's rows.
+
+    The newest export is the one that later jobs read.
+    """
     data = training_dataset(spark, root)
-    path = stage_path(spark, root, "training_dataset_csv")
-    data.write.mode("overwrite").option("header", True).csv(path)
-    return spark.read.option("header", True).schema(data.schema).csv(path)
+    return save_run(spark, root, TRAINING_CSV, {"table": data}, source="csv")["table"]
+
+
+def read_training_csv(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """An exported dataset: the file's header names its columns, the feature table gives their types."""
+    # Only the plan's column types are used; the feeds aren't read.
+    unpruned = predictions_outer_join_from(*_long_plans(spark, root).values())
+    kinds = {field.name: field for field in (*unpruned.schema, StructField("order", LongType()))}
+    header = spark.read.option("header", True).csv(path).columns
+    return read_saved(spark, path, StructType([kinds[name] for name in header]), "csv")
+
+
+def split_saved_dataset(saved: DataFrame, holdout: int = HOLDOUT_EVENTS) -> DataFrame:
+    """Rows of a saved training dataset with their split and their number of filled feature columns."""
+    values = [c for c in saved.columns if c not in (*KEYS, "event_name", "player_name", "order")]
+    filled = reduce(add, [F.col(c).isNotNull().cast("bigint") for c in values], F.lit(0).cast("bigint"))
+    name = F.col("player_name") if "player_name" in saved.columns else F.lit(None).cast("string")
+    rows = saved.select(*KEYS, "order", name.alias("player_name"), filled.alias("filled"))
+    return holdout_split(rows, holdout).select(*KEYS, "order", "split", "player_name", "filled")
+
+
+def saved_dataset_split(spark: SparkSession, root: str) -> DataFrame:
+    """Training and validation sets of the newest CSV export, made first if there is none.
+
+    Each set is written as a folder of its own.
+    """
+    run = latest_run(spark, root, TRAINING_CSV, ["table"])
+    saved = read_training_csv(spark, root, f"{run}/table") if run else training_csv_export(spark, root)
+    return write_stage(split_saved_dataset(saved), spark, root, "saved_split", ("split",))
 
 
 def chronological_order(spark: SparkSession, root: str) -> DataFrame:
@@ -257,18 +298,15 @@ def chrono_split(spark: SparkSession, root: str) -> DataFrame:
     return chrono_split_from(feature_keys(spark, root), chronological_order_from(catalog))
 
 
-STAGES = ("odds_long", "dfs_long", "predictions_long")
-
-
 def stage_reuse_run(spark: SparkSession, root: str) -> DataFrame:
-    """Feature table from the saved long stages; stages that are missing are built first."""
-    built = dict(zip(STAGES, feature_inputs(spark, root)))
-    longs = []
-    for name in STAGES:
-        if stage_exists(spark, root, name):
-            longs.append(read_stage(spark, root, name))
-        else:
-            longs.append(write_stage(built[name], spark, root, name, ("year",)))
+    """Feature table from the long tables of the newest complete run.
+
+    All three come from one run.  Without a complete run, all are built anew.
+    """
+    plans = _long_plans(spark, root)
+    run = latest_run(spark, root, LONG_TABLES, list(plans))
+    longs = ([read_saved(spark, f"{run}/{name}", df.schema) for name, df in plans.items()] if run
+             else feature_inputs(spark, root))
     return _feature_table(spark, root, predictions_outer_join_from(*longs))
 
 

@@ -19,13 +19,14 @@ from teebox.sources.payloads import (
     ODDS_FIELDS,
     PREDS_FIELDS,
     RECORD_FIELD,
+    REJECT_COLUMNS,
     REQUEST_KEY,
-    body_string,
     explode_records,
     guard,
-    latest_valid,
+    latest_records,
+    read_responses,
 )
-from teebox.sources.stages import write_stage
+from teebox.sources.stages import run_table, write_stage
 from teebox.sources.tables import EVENT_LIST, FEED_RESPONSES, read_table
 
 ODDS_LONG_COLUMNS = ("event_id", "year", "market", "book", "dg_id", "event_name",
@@ -108,41 +109,29 @@ GROUP BY response_id, feed, event_id, year, dg_id HAVING count(*) >= 2
 """
 
 
-def _feed(responses: DataFrame, feed: str) -> DataFrame:
-    """One feed's raw responses; ``latest_valid`` and ``guard`` parse them."""
-    return responses.where(F.col("feed") == feed)
+def _long(latest: DataFrame, feed: str) -> DataFrame:
+    return explode_records(latest, [*REQUEST_KEY[feed], "event_name", "response_id"])
 
 
 # ---------------------------------------------------------------- odds
 
 def odds_long_from(responses: DataFrame) -> DataFrame:
     """One row per (event_id, year, market, book, dg_id) of the latest valid odds response."""
-    latest = latest_valid(_feed(responses, "odds"), REQUEST_KEY["odds"])
-    rows = explode_records(
-        latest.withColumn("event_name", body_string("event_name")),
-        ODDS_FIELDS,
-        ["event_id", "year", "market", "book", "event_name", "response_id"],
-    )
-    return rows.select(*ODDS_LONG_COLUMNS)
+    return _long(latest_records(read_responses(responses, "odds"), "odds"), "odds").select(*ODDS_LONG_COLUMNS)
 
 
 def odds_fetch_history_from(responses: DataFrame) -> DataFrame:
     """Every valid odds response, superseded fetches included, one row per player."""
-    rows = explode_records(
-        guard(_feed(responses, "odds")).where("valid"),
-        ODDS_FIELDS,
-        ["response_id", "event_id", "year", "market", "book", "fetched_at"],
-    )
-    return rows.select("response_id", "event_id", "year", "market", "book", "fetched_at",
-                       "dg_id", "open_odds", "close_odds")
+    keep = ["response_id", "event_id", "year", "market", "book", "fetched_at"]
+    return explode_records(read_responses(responses, "odds"), keep).select(
+        *keep, "dg_id", "open_odds", "close_odds")
 
 
 def odds_snapshot_asof_from(responses: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Long odds as they stood at ``as_of``: per request, the latest valid response
     fetched at or before it.  Later fetches never change the result."""
     visible = responses.where(F.col("fetched_at") <= F.lit(as_of).cast("timestamp_ntz"))
-    latest = latest_valid(_feed(visible, "odds"), REQUEST_KEY["odds"])
-    rows = explode_records(latest, ODDS_FIELDS,
+    rows = explode_records(latest_records(read_responses(visible, "odds"), "odds"),
                            ["event_id", "year", "market", "book", "response_id", "fetched_at"])
     return rows.select("event_id", "year", "market", "book", "dg_id", "open_odds", "close_odds",
                        "response_id", "fetched_at")
@@ -152,13 +141,7 @@ def odds_snapshot_asof_from(responses: DataFrame, as_of: dt.datetime) -> DataFra
 
 def dfs_long_from(responses: DataFrame) -> DataFrame:
     """One row per (event_id, year, site, dg_id) of the latest valid DFS response."""
-    latest = latest_valid(_feed(responses, "dfs"), REQUEST_KEY["dfs"])
-    rows = explode_records(
-        latest.withColumn("event_name", body_string("event_name")),
-        DFS_FIELDS,
-        ["event_id", "year", "site", "event_name", "response_id"],
-    )
-    return rows.select(*DFS_LONG_COLUMNS)
+    return _long(latest_records(read_responses(responses, "dfs"), "dfs"), "dfs").select(*DFS_LONG_COLUMNS)
 
 
 # ---------------------------------------------------------------- predictions
@@ -171,8 +154,8 @@ def predictions_long_from(responses: DataFrame, catalog: DataFrame) -> DataFrame
     carry no event id.
     """
     kept = archived_filter(catalog).select("event_id", "year", "event_name")
-    latest = latest_valid(_feed(responses, "preds"), REQUEST_KEY["preds"])
-    rows = explode_records(latest, PREDS_FIELDS, ["event_id", "year", "response_id"])
+    latest = latest_records(read_responses(responses, "preds"), "preds")
+    rows = explode_records(latest, ["event_id", "year", "response_id"])
     return rows.join(kept, ["event_id", "year"], "inner").select(*PREDS_LONG_COLUMNS)
 
 
@@ -180,8 +163,7 @@ def predictions_long_from(responses: DataFrame, catalog: DataFrame) -> DataFrame
 
 def payload_rejects_from(responses: DataFrame) -> DataFrame:
     """Responses that fail their feed's guard, with the reason."""
-    return guard(responses).where(~F.col("valid")).select(
-        "response_id", "feed", "event_id", "year", "status", "reason")
+    return guard(responses).where(~F.col("valid")).select(*REJECT_COLUMNS)
 
 
 def duplicate_payload_keys_from(responses: DataFrame) -> DataFrame:
@@ -208,18 +190,21 @@ def _responses(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, FEED_RESPONSES)
 
 
+def _save_long(spark: SparkSession, root: str, feed: str, columns: tuple[str, ...]) -> DataFrame:
+    """Write a feed's quarantine and long stage from one read of its bodies."""
+    read = run_table(read_responses(_responses(spark, root), feed), f"{feed}-read")
+    write_stage(read.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS), spark, root, f"{feed}_rejects")
+    return write_stage(_long(latest_records(read, feed), feed).select(*columns), spark, root, f"{feed}_long", ("year",))
+
+
 def odds_long(spark: SparkSession, root: str) -> DataFrame:
-    """Write the long odds stage (and the quarantine) and return the stage."""
-    responses = _responses(spark, root)
-    write_stage(payload_rejects_from(responses), spark, root, "payload_rejects")
-    return write_stage(odds_long_from(responses), spark, root, "odds_long", ("year",))
+    """Write the long odds stage (and the feed's quarantine) and return the stage."""
+    return _save_long(spark, root, "odds", ODDS_LONG_COLUMNS)
 
 
 def dfs_long(spark: SparkSession, root: str) -> DataFrame:
-    """Write the long DFS stage (and the quarantine) and return the stage."""
-    responses = _responses(spark, root)
-    write_stage(payload_rejects_from(responses), spark, root, "payload_rejects")
-    return write_stage(dfs_long_from(responses), spark, root, "dfs_long", ("year",))
+    """Write the long DFS stage (and the feed's quarantine) and return the stage."""
+    return _save_long(spark, root, "dfs", DFS_LONG_COLUMNS)
 
 
 def predictions_long(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,9 @@ long tables are built, so each is one shuffle with partial aggregation.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -286,8 +289,42 @@ def salary_value_from(dfs_long: DataFrame) -> DataFrame:
     )
 
 
+# DraftKings finish points: (last position of the band, points).  Later positions, CUT, WD and DQ give 0.
+FINISH_BANDS = (
+    (1, 30), (2, 20), (3, 18), (4, 16), (5, 14), (6, 12), (7, 10), (8, 9), (9, 8), (10, 7),
+    (15, 6), (20, 5), (25, 4), (30, 3), (40, 2), (50, 1),
+)
+SCORE_COMPONENTS = ("hole_score_pts", "finish_pts", "streak_pts", "bogey_free_pts", "hole_in_one_pts", "sub_70_pts")
+
+
+def dfs_scoring_audit_from(dfs_long: DataFrame) -> DataFrame:
+    """DraftKings results against the scoring rules.
+
+    ``expected_finish`` is the value of the finish position's band (tied
+    players each get it in full); ``total_diff`` is the total less the sum of
+    its components.  ``verdict`` names the first rule that a row breaks.
+    """
+    position, _, status = finish_parts(F.col("fin_text"))
+    rows = dfs_long.where(F.col("site") == "draftkings").withColumns({"_position": position, "_status": status})
+    band = F.when(F.col("_status").isNull(), F.lit(None).cast("double")).when(F.col("_position") < 1, F.lit(0.0))
+    for last, points in FINISH_BANDS:
+        band = band.when(F.col("_position") <= last, F.lit(float(points)))
+    total = reduce(add, [F.col(c) for c in SCORE_COMPONENTS])
+    rows = rows.withColumns({"expected_finish": band.otherwise(F.lit(0.0)), "component_sum": total})
+    rows = rows.withColumn("total_diff", F.round(F.col("total_pts") - F.col("component_sum"), 6))
+    verdict = (F.when(F.col("expected_finish").isNull() | F.col("total_diff").isNull(), F.lit("unknown"))
+               .when(F.col("finish_pts") != F.col("expected_finish"), F.lit("finish"))
+               .when(F.col("total_diff") != 0, F.lit("total")).otherwise(F.lit("ok")))
+    return rows.select(*EVENT, "dg_id", "finish_pts", "expected_finish", "total_pts", "component_sum", "total_diff",
+                       verdict.alias("verdict"))
+
+
 # ---------------------------------------------------------------- jobs
 
+def dfs_scoring_audit(spark: SparkSession, root: str) -> DataFrame:
+    return dfs_scoring_audit_from(dfs_long_from(_responses(spark, root)))
+
+
 def finish_normalize(spark: SparkSession, root: str) -> DataFrame:
     return finish_normalize_from(dfs_long_from(_responses(spark, root)))
 

@@ -6,14 +6,14 @@ pre-event values only: per-market means of the books' opening and closing
 probabilities, the model's five finish probabilities and the DraftKings
 salary.  Points, finish text and ownership of the event itself are never
 features.  Missing features are imputed with means taken over the training
-rows alone; a gradient-boosted tree regressor is fitted on the same rows.
+rows alone; a ridge regression is fitted on the same rows.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +26,8 @@ from teebox.sources.tables import EVENT_LIST, read_table
 
 PROBABILITY_FEATURES = ("win", "top_5", "top_10", "top_20", "make_cut")
 SALARY_FEATURE = "draftkings_salary"
+# Weight of the penalty on standardised coefficients.
+RIDGE = 1.0
 
 
 def market_consensus(features: DataFrame) -> list[F.Column]:
@@ -60,8 +62,8 @@ def training_means(train: DataFrame, feature_cols: list[str]) -> dict[str, float
     return {c: (float(row[c]) if row[c] is not None else 0.0) for c in feature_cols}
 
 
-def fit_and_predict(frame: DataFrame, feature_cols: list[str], seed: int = 7) -> DataFrame:
-    """Impute with training means and fit a boosted-tree regressor on training rows;
+def fit_and_predict(frame: DataFrame, feature_cols: list[str], ridge: float = RIDGE) -> DataFrame:
+    """Impute with training means and fit a ridge regression on training rows;
     predict the validation rows."""
     means = training_means(frame.where(F.col("split") == "training"), feature_cols)
     filled = frame.select(
@@ -71,8 +73,7 @@ def fit_and_predict(frame: DataFrame, feature_cols: list[str], seed: int = 7) ->
     test = filled.where(F.col("split") == "validation")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=feature_cols, outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4, stepSize=0.1,
-                     seed=seed),
+        LinearRegression(featuresCol="features", labelCol="label", regParam=ridge, elasticNetParam=0.0),
     ])
     model = pipeline.fit(train)
     scored = model.transform(test)

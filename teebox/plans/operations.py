@@ -51,16 +51,18 @@ def fetch_activity_from(responses: DataFrame, catalog: DataFrame) -> DataFrame:
     A fetch is late when its date is more than one day after the event's
     completion date in the catalog.
     """
-    flags = guard(responses).select(*EVENT, "feed", "fetched_at", "valid")
-    dates = catalog.select(*EVENT, "event_completed")
-    joined = flags.join(dates, list(EVENT), "left")
-    late = F.to_date("fetched_at") > F.date_add("event_completed", 1)
+    # Counted per day before the join, so an event that is polled all week brings a few rows to it.
+    days = guard(responses).groupBy(*EVENT, "feed", F.to_date("fetched_at").alias("_day")).agg(
+        F.count(F.lit(1)).alias("_attempts"), F.count_if("valid").alias("_valid"),
+        F.min("fetched_at").alias("_first"), F.max("fetched_at").alias("_last"))
+    joined = days.join(catalog.select(*EVENT, "event_completed"), list(EVENT), "left")
+    late = F.col("_day") > F.date_add("event_completed", 1)
     return joined.groupBy(*EVENT, "feed").agg(
-        F.count(F.lit(1)).alias("attempts"),
-        F.count_if("valid").alias("valid"),
-        F.count_if(F.coalesce(late, F.lit(False))).alias("late"),
-        F.min("fetched_at").alias("first_fetch"),
-        F.max("fetched_at").alias("last_fetch"),
+        F.sum("_attempts").alias("attempts"),
+        F.sum("_valid").alias("valid"),
+        F.sum(F.when(late, F.col("_attempts")).otherwise(0)).alias("late"),
+        F.min("_first").alias("first_fetch"),
+        F.max("_last").alias("last_fetch"),
     )
 
 

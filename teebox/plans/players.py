@@ -13,7 +13,7 @@ from teebox.functions.names import first_last
 from teebox.plans.catalog import archived_filter, event_catalog_from
 from teebox.plans.features import CHRONOLOGICAL_ORDER_SQL, chronological_order_from
 from teebox.plans.feeds import DFS_LONG_SQL, dfs_long_from, odds_long_from, predictions_long_from
-from teebox.sources.payloads import PREDS_FIELDS, explode_records, guard
+from teebox.sources.payloads import explode_records, read_responses
 from teebox.sources.tables import EVENT_LIST, FEED_RESPONSES, read_table
 
 EVENT = ("event_id", "year")
@@ -102,9 +102,8 @@ def player_registry_from(
 def prediction_drift_from(responses: DataFrame, catalog: DataFrame) -> DataFrame:
     """Movement of each player's model win probability across an event's repeated fetches."""
     kept = archived_filter(catalog).select(*EVENT)
-    valid = guard(responses.where(F.col("feed") == "preds")).where("valid")
-    valid = valid.join(kept, list(EVENT), "left_semi")
-    rows = explode_records(valid, PREDS_FIELDS, ["event_id", "year", "response_id", "fetched_at"])
+    read = read_responses(responses, "preds").join(kept, list(EVENT), "left_semi")
+    rows = explode_records(read, ["event_id", "year", "response_id", "fetched_at"])
     rows = rows.where(F.col("win").isNotNull())
     order = F.struct("fetched_at", "response_id")
     agg = rows.groupBy(*EVENT, "dg_id").agg(

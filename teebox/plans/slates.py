@@ -15,12 +15,12 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from teebox.functions.names import clean_name, first_last, match_key
+from teebox.functions.names import clean_name, first_last, match_key, strip, trimmed_key
 from teebox.functions.prices import american_price
 from teebox.functions.prices import implied_probability as american_to_probability
 from teebox.plans.catalog import event_catalog_from
 from teebox.plans.feeds import dfs_long_from, predictions_long_from
-from teebox.sources.stages import write_stage
+from teebox.sources.stages import run_table, write_stage
 from teebox.sources.tables import (
     CONTEST_STANDINGS, EVENT_LIST, FEED_RESPONSES, LINEUP_UPLOADS, NAME_ALIASES, PRICE_LINES,
     SLATE_PROJECTIONS, SLATE_SALARIES, SLATE_TABLES, read_table,
@@ -278,7 +278,7 @@ def _quote_rows(split: DataFrame) -> DataFrame:
     unpaired = (F.col("layout") == "alternating") & F.col("_next").isNull()
     return split.select(
         "row_id", "source_file", "line_no", "line", kind.alias("_kind"), unpaired.alias("_unpaired"),
-        book.alias("book"), F.trim(name).alias("player_name"),
+        book.alias("book"), strip(name).alias("player_name"),
         american_price(open_text).alias("open_american"), american_price(close_text).alias("close_american"),
     )
 
@@ -454,11 +454,11 @@ def lineup_audit_from(salaries: DataFrame, lineups: DataFrame, cap: int = SALARY
     priced = distinct_ids.join(_salary_by_id(salaries), ["folder", "player_id"], "left")
     per_row = priced.groupBy("row_id").agg(
         F.count_if(F.col("salary").isNull()).alias("_unknown"), F.sum("salary").alias("_total"))
-    # Repeats are counted with a partial aggregate and joined back, so that a
-    # lineup uploaded very many times adds one count per task, not one
-    # buffered window partition.
+    # Repeats are counted with a partial aggregate and joined back.  The counts
+    # are written first: Spark can then split the rows of a lineup that was
+    # uploaded very many times over several tasks of the join.
     with_set = base.withColumn("_set", F.array_sort(F.array_distinct("_ids")))
-    repeats = with_set.groupBy("folder", "_set").agg(F.count(F.lit(1)).alias("repeats"))
+    repeats = run_table(with_set.groupBy("folder", "_set").agg(F.count(F.lit(1)).alias("repeats")), "lineup-repeats")
     rows = with_set.join(repeats, ["folder", "_set"], "inner")
     out = rows.join(per_row, "row_id", "left")
     filled = F.size("_ids")
@@ -488,7 +488,9 @@ def lineup_results_from(
     slots = _lineup_slots(lineups).join(ids, ["folder", "player_id"], "left").join(
         points, ["folder", "dg_id"], "left")
     per_row = slots.groupBy("row_id").agg(
-        F.count(F.lit(1)).alias("filled"), F.count("fpts").alias("scored"), F.sum("fpts").alias("_sum"))
+        F.count(F.lit(1)).alias("filled"), F.count("fpts").alias("scored"),
+        # Decimals add up alike in any order, so equal lineups tie.
+        F.sum(F.col("fpts").cast("decimal(20,6)")).cast("double").alias("_sum"))
     out = lineups.select("row_id", "source_file", "entry_index", folder_of(F.col("source_file")).alias("folder")).join(
         per_row, "row_id", "left")
     filled = F.coalesce(F.col("filled"), F.lit(0))
@@ -496,11 +498,14 @@ def lineup_results_from(
     out = out.select("row_id", "source_file", "entry_index", "folder", filled.alias("filled"),
                      scored.alias("scored"),
                      F.when(scored == ROSTER_SIZE, F.col("_sum")).alias("total_fpts"))
-    w = Window.partitionBy("folder", F.col("total_fpts").isNull()).orderBy(F.col("total_fpts").desc())
-    return out.select(
+    # Distinct totals are ranked, not lineups; a rank is one more than the lineups above it.
+    totals = out.where(F.col("total_fpts").isNotNull()).groupBy("folder", "total_fpts").agg(
+        F.count(F.lit(1)).alias("_n"))
+    above = Window.partitionBy("folder").orderBy(F.col("total_fpts").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = totals.select("folder", "total_fpts", (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).alias("rank"))
+    return out.join(ranks, ["folder", "total_fpts"], "left").select(
         "row_id", "source_file", "entry_index", F.col("filled").cast("bigint"), F.col("scored").cast("bigint"),
-        "total_fpts", F.when(F.col("total_fpts").isNotNull(), F.rank().over(w)).cast("bigint").alias("rank"),
-    )
+        "total_fpts", F.col("rank").cast("bigint"))
 
 
 def best_lineup_value_from(salaries: DataFrame, projections: DataFrame, cap: int = SALARY_CAP,
@@ -511,9 +516,9 @@ def best_lineup_value_from(salaries: DataFrame, projections: DataFrame, cap: int
     picked, salary used) in ``applyInPandas``; a group is one slate's field.
     """
     cands = salaries.groupBy(folder_of(F.col("source_file")).alias("folder"), "player_id").agg(
-        F.min("salary").alias("salary"), F.min(match_key(F.col("name"))).alias("_k"))
+        F.min("salary").alias("salary"), F.min(trimmed_key(F.col("name"))).alias("_k"))
     proj = projections.where(F.col("fpts").isNotNull()).select(
-        folder_of(F.col("source_file")).alias("folder"), match_key(F.col("name")).alias("_k"), "fpts")
+        folder_of(F.col("source_file")).alias("folder"), trimmed_key(F.col("name")).alias("_k"), "fpts")
     proj = proj.groupBy("folder", "_k").agg(F.count(F.lit(1)).alias("_n"), F.first("fpts").alias("fpts")).where(
         F.col("_n") == 1).drop("_n")
     scored = cands.join(proj, ["folder", "_k"], "inner").select("folder", "salary", "fpts")
@@ -576,31 +581,29 @@ def ownership_projection_error_from(projections: DataFrame, standings: DataFrame
                       F.when((F.col("_vp") > 0) & (F.col("_va") > 0), F.col("_corr")).alias("corr"))
 
 
-def catalog_event_match_from(files: DataFrame, catalog: DataFrame, max_days: int = 14) -> DataFrame:
+def catalog_event_match_from(files: DataFrame, catalog: DataFrame) -> DataFrame:
     """Attach each slate folder to the catalog event it names.
 
     A folder names its event by a short name (the catalog name without the
     year's sponsor prefix) and a date near completion.  Each catalog name is
     expanded into its word suffixes so that the short name is an equi-join
     key; among the events it matches, the one completed nearest the folder
-    date wins, within ``max_days``.
+    date wins, however far; ``days_off`` tells how far.
     """
     folders = files.select(
         F.concat_ws("/", F.regexp_extract("source_file", r"^([^/]*)/", 1), F.col("folder")).alias("folder"),
         "folder_date", "folder_event").distinct().withColumn("_k", match_key(F.col("folder_event")))
     words = catalog.select("event_id", "year", "event_name", "event_completed",
-                           F.split(F.trim("event_name"), r"\s+").alias("_w"))
+                           F.split(clean_name(F.col("event_name")), " ").alias("_w"))
     suffixes = words.select("event_id", "year", "event_name", "event_completed",
                             F.posexplode("_w").alias("_i", "_x"), "_w").select(
         "event_id", "year", "event_name", "event_completed",
         match_key(F.array_join(F.slice("_w", F.col("_i") + 1, F.size("_w")), " ")).alias("_k"))
     cand = folders.join(suffixes.distinct(), "_k", "left").withColumn(
         "days_off", F.abs(F.datediff("event_completed", "folder_date")))
-    cand = cand.withColumn("_ok", F.col("days_off") <= max_days)
-    w = Window.partitionBy("folder").orderBy(F.col("_ok").desc_nulls_last(), F.col("days_off").asc_nulls_last(),
-                                             F.col("event_id"), F.col("year"))
+    w = Window.partitionBy("folder").orderBy(F.col("days_off").asc_nulls_last(), F.col("event_id"), F.col("year"))
     best = cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-    matched = F.coalesce(F.col("_ok"), F.lit(False))
+    matched = F.col("days_off").isNotNull()
     return best.select(
         "folder", "folder_date", "folder_event",
         F.when(matched, F.col("event_id")).alias("event_id"), F.when(matched, F.col("year")).alias("year"),

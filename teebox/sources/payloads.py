@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from teebox.functions.keys import whole_number
+from teebox.functions.names import strip
 
 # Record field of each feed.
 RECORD_FIELD = {"odds": "odds", "dfs": "dfs_points", "preds": "baseline"}
@@ -56,6 +57,9 @@ PREDS_FIELDS = (
 )
 FIELDS = {"odds": ODDS_FIELDS, "dfs": DFS_FIELDS, "preds": PREDS_FIELDS}
 
+# What a quarantine table tells of an unusable response.
+REJECT_COLUMNS = ("response_id", "feed", "event_id", "year", "status", "reason")
+
 _STRING_FIELDS_TRIMMED = ("player_name",)
 
 
@@ -79,7 +83,11 @@ def parse_once(df: DataFrame, text: str, out: str) -> DataFrame:
     the generator, so a later filter on anything derived from the parsed
     value reads the column instead of inlining the parse (which would parse
     every document once in the filter and again in the projection).
+
+    An object that repeats a key is still JSON; the last value counts.  The
+    parser takes that from a session setting, which is switched on here.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return df.select("*", F.inline(F.array(F.struct(F.try_parse_json(text).alias(out)))))
 
 
@@ -105,25 +113,30 @@ def guard(responses: DataFrame) -> DataFrame:
     )
 
 
-def latest_valid(responses: DataFrame, request_key: Sequence[str]) -> DataFrame:
-    """Per request, the valid response with the latest fetch, guarded.
+def read_responses(responses: DataFrame, feed: str) -> DataFrame:
+    """One feed's responses with their bodies read into typed columns.
 
-    Ties on ``fetched_at`` go to the larger ``response_id``.  Winners are
-    found on a narrow projection (request key, time, id, validity) with
-    map-side partial aggregation and joined back to the raw rows by id, so
-    bodies are never shuffled to pick them and only the winners' bodies are
-    parsed a second time.  A request polled thousands of times costs one
-    small partial aggregate per task.
+    Columns: feed, the request key, response_id, fetched_at, status, reason (null for a
+    usable response), event_name and records.  ``records`` is null for an
+    unusable response and empty for an empty list.
     """
-    flags = guard(responses).select(*request_key, "response_id", "fetched_at", "valid")
-    winners = (
-        flags.groupBy(*request_key)
-        .agg(F.max_by("response_id", F.when(F.col("valid"), F.struct("fetched_at", "response_id")))
-             .alias("response_id"))
-        .where(F.col("response_id").isNotNull())
-        .select("response_id")
-    )
-    return guard(responses.join(winners, "response_id", "left_semi"))
+    return guard(responses.where(F.col("feed") == feed)).select(
+        "feed", *REQUEST_KEY[feed], "response_id", "fetched_at", "status", "reason",
+        body_string("event_name").alias("event_name"),
+        typed_records(F.col("_records"), FIELDS[feed]).alias("records"))
+
+
+def latest_records(read: DataFrame, feed: str) -> DataFrame:
+    """Per request, the usable response with the latest fetch.
+
+    Ties on ``fetched_at`` go to the larger ``response_id``.  Each task keeps
+    one typed record list per request before the shuffle, so a request polled
+    thousands of times costs one list per task, and no body is shuffled.
+    """
+    usable = F.when(F.col("records").isNotNull(), F.struct("fetched_at", "response_id"))
+    newest = F.max_by(F.struct("response_id", "fetched_at", "event_name", "records"), usable)
+    found = read.groupBy(*REQUEST_KEY[feed]).agg(newest.alias("_newest")).where(F.col("_newest").isNotNull())
+    return found.select(*REQUEST_KEY[feed], "_newest.*")
 
 
 def typed_records(records: Column, fields: Sequence[tuple[str, str]]) -> Column:
@@ -139,7 +152,7 @@ def typed_records(records: Column, fields: Sequence[tuple[str, str]]) -> Column:
             whole_number(F.try_variant_get(r, "$.dg_id", "string")).alias("dg_id"),
             i.alias("_pos"),
             *[
-                (F.trim(F.try_variant_get(r, f"$.{n}", t)) if n in _STRING_FIELDS_TRIMMED else
+                (strip(F.try_variant_get(r, f"$.{n}", t)) if n in _STRING_FIELDS_TRIMMED else
                  F.try_variant_get(r, f"$.{n}", t)).alias(n)
                 for n, t in fields
             ],
@@ -156,17 +169,14 @@ def first_listing(sorted_records: Column) -> Column:
     )
 
 
-def explode_records(
-    guarded: DataFrame, fields: Sequence[tuple[str, str]], keep: Sequence[str]
-) -> DataFrame:
-    """One row per usable, de-duplicated record of each response in ``guarded``.
+def explode_records(read: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per usable, de-duplicated record of each response in ``read``.
 
     ``keep`` names response-level columns carried beside each record.
     """
-    with_sorted = guarded.select(*keep, typed_records(F.col("_records"), fields).alias("_sorted"))
-    return with_sorted.select(*keep, F.inline(first_listing(F.col("_sorted")))).drop("_pos")
+    return read.select(*keep, F.inline(first_listing(F.col("records")))).drop("_pos")
 
 
 def body_string(field: str) -> Column:
     """A top-level text field of the parsed body, trimmed; null when absent."""
-    return F.trim(F.try_variant_get(F.col("_v"), f"$.{field}", "string"))
+    return strip(F.try_variant_get(F.col("_v"), f"$.{field}", "string"))

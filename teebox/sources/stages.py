@@ -14,19 +14,21 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 STAGE_DIR_CONF = "spark.teebox.stageDir"
 
-
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    jsc = spark.sparkContext._jsc
-    current = jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
-    return spark.conf.get("spark.checkpoint.dir", None)
+# Text in a CSV table may hold commas, quotes, backslashes and line breaks.
+OPTIONS = {
+    "parquet": {},
+    "csv": {"header": True, "quote": '"', "escape": '"', "multiLine": True, "emptyValue": "", "nullValue": "",
+            "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
+}
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -43,7 +45,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current.get()
     named = spark.conf.get("spark.checkpoint.dir", None)
     if not named:
-        if not sc.master.startswith("local"):
+        if sc.master != "local" and not sc.master.startswith("local["):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for checkpoints and stages")
         named = tempfile.mkdtemp(prefix="teebox-checkpoints-")
     sc.setCheckpointDir(named)
@@ -80,29 +82,40 @@ def stage_path(spark: SparkSession, root: str, name: str) -> str:
     return f"{stage_root(spark)}/{tag}/{name}"
 
 
-def write_stage(
-    df: DataFrame, spark: SparkSession, root: str, name: str, partition_by: tuple[str, ...] = ()
-) -> DataFrame:
-    """Overwrite stage ``name`` with ``df`` and return the stored table.
+def save_run(
+    spark: SparkSession, root: str, stage: str, tables: dict[str, DataFrame], partition_by: tuple[str, ...] = (),
+    source: str = "parquet",
+) -> dict[str, DataFrame]:
+    """Write ``tables`` to a new run folder of ``stage`` and return them as stored.
 
-    Reading the written table back cuts the lineage, so later steps restart
-    from the stage rather than from the raw payloads if an executor is lost.
+    Earlier runs stay as they are, so results that still read them keep
+    working.  Reading the written tables back cuts the lineage: later steps
+    restart from the stage rather than from the raw payloads if an executor
+    is lost.
     """
-    path = stage_path(spark, root, name)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    # With the schema given, partition columns keep their type instead of being guessed from folder names.
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    run = f"{stage_path(spark, root, stage)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    for name, df in tables.items():
+        df.write.partitionBy(*partition_by).format(source).options(**OPTIONS[source]).save(f"{run}/{name}")
+    return {name: read_saved(spark, f"{run}/{name}", df.schema, source) for name, df in tables.items()}
 
 
-def read_stage(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(stage_path(spark, root, name))
+def latest_run(spark: SparkSession, root: str, stage: str, tables: Sequence[str]) -> str | None:
+    """Folder of the newest run of ``stage`` that wrote all of ``tables``, or None."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(stage_path(spark, root, stage))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    runs = [status.getPath() for status in fs.listStatus(path)] if fs.exists(path) else []
+    complete = [run for run in runs if all(fs.exists(run.suffix(f"/{name}/_SUCCESS")) for name in tables)]
+    return max(complete, key=lambda run: run.getName()).toString() if complete else None
 
 
-def stage_exists(spark: SparkSession, root: str, name: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(stage_path(spark, root, name))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path.suffix("/_SUCCESS"))
+def read_saved(spark: SparkSession, path: str, schema: StructType, source: str = "parquet") -> DataFrame:
+    """A table of a run, with its columns in the order of ``schema``."""
+    # With the schema given, partition columns keep their type instead of being guessed from folder names.
+    return spark.read.schema(schema).format(source).options(**OPTIONS[source]).load(path).select(*schema.names)
+
+
+def write_stage(
+    df: DataFrame, spark: SparkSession, root: str, name: str, partition_by: tuple[str, ...] = ()
+) -> DataFrame:
+    """Write ``df`` as a new run of stage ``name`` and return the stored table."""
+    return save_run(spark, root, name, {"table": df}, partition_by)["table"]

@@ -4,20 +4,19 @@
 micro-batch is merged into the long odds table with the latest-response
 upsert, so arrival order does not matter and a replayed batch changes
 nothing.  The stream's checkpoint lets a stopped ingestion resume where it
-left off, without loss or duplicates.  The best-price board is maintained
-from the upserted table for the events each batch touches.
+left off, without loss or duplicates.  The best-price board is computed from
+the current table, so a price that was withdrawn leaves the board.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from teebox.plans.feeds import ODDS_LONG_COLUMNS
 from teebox.plans.markets import best_price_from
-from teebox.sources.stages import ensure_checkpoint_dir, stage_path
+from teebox.sources.stages import stage_path
 from teebox.sources.tables import FEED_RESPONSES, table_path
-from teebox.streaming.upsert import PARTITIONS, table_exists, merge_batch, read_long
+from teebox.streaming.upsert import merge_batch, read_long
 
 BOARD_COLUMNS = ("event_id", "year", "market", "dg_id", "best_close_odds", "best_book", "books")
 
@@ -40,28 +39,13 @@ def _landing_stream(spark: SparkSession, landing: str, files_per_batch: int | No
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def _refresh_board(spark: SparkSession, table: str, board: str, batch: DataFrame) -> None:
-    touched = batch.where(F.col("feed") == "odds").select(*PARTITIONS).distinct()
-    rows = read_long(spark, table, ODDS_LONG_COLUMNS).join(touched, list(PARTITIONS), "left_semi")
-    ensure_checkpoint_dir(spark)
-    fresh = best_price_from(rows).checkpoint(eager=True)
-    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITIONS).parquet(board))
-
-
 def run_odds_ingest(
     spark: SparkSession, landing: str, table: str, checkpoint: str, quarantine: str,
-    board: str | None = None, files_per_batch: int | None = None,
+    files_per_batch: int | None = None,
 ) -> None:
     """Process everything that has landed (``availableNow``) and stop."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, "odds", table, batch_id, quarantine)
-        if board is not None and table_exists(spark, table):
-            _refresh_board(spark, table, board, batch)
-
     query = (_landing_stream(spark, landing, files_per_batch).writeStream
-             .foreachBatch(handle)
+             .foreachBatch(lambda batch, batch_id: merge_batch(spark, batch, "odds", table, batch_id, quarantine))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
@@ -71,19 +55,18 @@ def run_odds_ingest(
 def _paths(spark: SparkSession, root: str, name: str) -> dict[str, str]:
     base = stage_path(spark, root, name)
     return {"table": f"{base}/table", "checkpoint": f"{base}/_checkpoint",
-            "quarantine": f"{base}/quarantine", "board": f"{base}/board"}
+            "quarantine": f"{base}/quarantine"}
 
 
 def odds_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed feed responses into the long odds table and return it."""
     p = _paths(spark, root, "odds_stream")
     run_odds_ingest(spark, table_path(root, FEED_RESPONSES), p["table"], p["checkpoint"], p["quarantine"])
-    return read_long(spark, p["table"], ODDS_LONG_COLUMNS)
+    return read_long(spark, p["table"], "odds", ODDS_LONG_COLUMNS)
 
 
 def live_best_price(spark: SparkSession, root: str) -> DataFrame:
     """Streaming board of the best current closing price per player, market and event."""
     p = _paths(spark, root, "live_board")
     run_odds_ingest(spark, table_path(root, FEED_RESPONSES), p["table"], p["checkpoint"], p["quarantine"])
-    # From the table itself: an event whose last price was withdrawn has no rows to refresh a stored board with.
-    return best_price_from(read_long(spark, p["table"], ODDS_LONG_COLUMNS)).select(*BOARD_COLUMNS)
+    return best_price_from(read_long(spark, p["table"], "odds", ODDS_LONG_COLUMNS)).select(*BOARD_COLUMNS)

@@ -1,21 +1,11 @@
 """Latest-response upserts into a long feed table.
 
-The table keeps, for every request, the rows of its newest valid response.
-It is stored partitioned by (year, event_id), with ``fetched_at`` beside
-the feed's columns; a request whose newest response has an empty list keeps
-one marker row with a null ``dg_id`` so that an older response arriving
-later can still be recognised as older.  A merge:
-
-1. quarantines the batch's invalid responses (one partition per batch id,
-   overwritten on replay),
-2. picks the batch's newest valid response per request,
-3. keeps only those newer than the request's stored response,
-4. rewrites the touched (year, event_id) partitions: stored rows of other
-   requests plus the new rows.
-
-The rewritten partitions are checkpointed before the overwrite so that the
-write never reads the files it replaces.  Merging the same batch twice finds
-nothing newer the second time, so replays after a failure change nothing.
+The stored table holds one row per response, with its typed records inside.
+A merge appends the newest usable response of each request in the batch, and
+reading takes the newest of each request over all batches.  Nothing stored is
+ever rewritten: a stop in the middle of a write loses nothing, a batch merged
+twice changes nothing, and batches may come in any order.  An empty list is
+kept like any other response, so it takes the place of an older one.
 """
 
 from __future__ import annotations
@@ -26,105 +16,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from teebox.sources.payloads import (
-    FIELDS, REQUEST_KEY, body_string, first_listing, guard, latest_valid, typed_records,
+    FIELDS, REJECT_COLUMNS, REQUEST_KEY, explode_records, latest_records, read_responses,
 )
-from teebox.sources.stages import ensure_checkpoint_dir
-
-PARTITIONS = ("year", "event_id")
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True once a partitioned table holds at least one data partition.
-
-    Dynamic partition overwrites write no ``_SUCCESS`` marker, so the folder's
-    visible children are checked instead.
-    """
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return False
-    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(p))
+from teebox.sources.stages import run_table
 
 
-def _carried(feed: str) -> list[str]:
-    return list(REQUEST_KEY[feed]) + (["event_name"] if feed in ("odds", "dfs") else []) + [
-        "response_id", "fetched_at"]
-
-
-def stored_columns(feed: str) -> list[str]:
-    return _carried(feed)[:len(REQUEST_KEY[feed])] + ["dg_id"] + _carried(feed)[len(REQUEST_KEY[feed]):] + [
-        n for n, _ in FIELDS[feed]]
-
-
-def _rows_with_markers(winners: DataFrame, feed: str) -> DataFrame:
-    if feed in ("odds", "dfs"):
-        winners = winners.withColumn("event_name", body_string("event_name"))
-    carried = _carried(feed)
-    sorted_recs = winners.select(*carried, typed_records(F.col("_records"), FIELDS[feed]).alias("_sorted"))
-    rows = sorted_recs.select(*carried, F.inline_outer(first_listing(F.col("_sorted")))).drop("_pos")
-    return rows.select(*stored_columns(feed))
+def stored_schema(feed: str) -> str:
+    """DDL of the stored table of one feed."""
+    key = [f"{name} {'bigint' if name in ('event_id', 'year') else 'string'}" for name in REQUEST_KEY[feed]]
+    record = ", ".join(f"{name}: {kind}" for name, kind in (("dg_id", "bigint"), ("_pos", "int"), *FIELDS[feed]))
+    return ", ".join([*key, "response_id bigint", "fetched_at timestamp_ntz", "event_name string",
+                      f"records array<struct<{record}>>"])
 
 
 def merge_batch(
-    spark: SparkSession, batch: DataFrame, feed: str, table: str, batch_id: int,
-    quarantine: str | None = None,
-) -> int:
+    spark: SparkSession, batch: DataFrame, feed: str, table: str, batch_id: int, quarantine: str | None = None,
+) -> None:
     """Merge raw feed responses ``batch`` into the table at ``table``.
 
-    Returns the number of requests whose stored response was replaced.
+    Unusable responses are appended to ``quarantine`` under ``batch_id``.  A
+    replayed batch lists them again; ``read_rejects`` returns each once.
     """
-    key = list(REQUEST_KEY[feed])
-    batch = batch.where(F.col("feed") == feed)
+    read = run_table(read_responses(batch, feed), f"{feed}-batch")
     if quarantine:
-        rejects = guard(batch).where(~F.col("valid")).select(
-            "response_id", "feed", "event_id", "year", "status", "reason", F.lit(batch_id).alias("batch"))
-        (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(quarantine))
-    winners = latest_valid(batch, key)
-    candidate = winners.select(*key, "response_id", "fetched_at")
-    exists = table_exists(spark, table)
-    if exists:
-        stored = spark.read.parquet(table)
-        touched_events = candidate.select(*PARTITIONS).distinct()
-        stored_here = stored.join(touched_events, list(PARTITIONS), "left_semi")
-        state = stored_here.select(*key, F.col("response_id").alias("_old_id"),
-                                   F.col("fetched_at").alias("_old_at")).distinct()
-        cond = None
-        for k in key:
-            term = candidate[k].eqNullSafe(state[k])
-            cond = term if cond is None else cond & term
-        compared = candidate.join(state, cond, "left").select(
-            *[candidate[k] for k in key], candidate["response_id"], candidate["fetched_at"],
-            state["_old_id"], state["_old_at"])
-        newer = compared.where(
-            F.col("_old_id").isNull()
-            | (F.struct("fetched_at", "response_id") > F.struct(F.col("_old_at"), F.col("_old_id"))))
-    else:
-        stored_here = None
-        newer = candidate
-    ensure_checkpoint_dir(spark)
-    newer = newer.select(*key, "response_id").checkpoint(eager=True)
-    replaced = newer.count()
-    if replaced == 0:
-        return 0
-    new_rows = _rows_with_markers(winners.join(newer.select("response_id"), "response_id", "left_semi"), feed)
-    if stored_here is not None:
-        cond = None
-        for k in key:
-            term = stored_here[k].eqNullSafe(newer[k])
-            cond = term if cond is None else cond & term
-        kept = stored_here.join(newer, cond, "left_anti")
-        parts = kept.select(*stored_columns(feed)).unionByName(new_rows)
-    else:
-        parts = new_rows
-    parts = parts.checkpoint(eager=True)
-    (parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITIONS).parquet(table))
-    return replaced
+        rejects = read.where(F.col("reason").isNotNull())
+        rejects.select(*REJECT_COLUMNS, F.lit(batch_id).alias("batch")).write.mode("append").parquet(quarantine)
+    latest_records(read, feed).write.mode("append").partitionBy("year").parquet(table)
+
+
+def read_long(spark: SparkSession, table: str, feed: str, columns: Sequence[str]) -> DataFrame:
+    """The long table, one row per request and player, in ``columns`` order."""
+    stored = spark.read.schema(stored_schema(feed)).parquet(table)
+    keep = [c for c in (*REQUEST_KEY[feed], "event_name", "response_id", "fetched_at") if c in columns]
+    return explode_records(latest_records(stored, feed), keep).select(*columns)
 
 
-def read_long(spark: SparkSession, table: str, columns: Sequence[str]) -> DataFrame:
-    """The stored long table without marker rows, in ``columns`` order."""
-    stored = spark.read.parquet(table).withColumns({c: F.col(c).cast("bigint") for c in PARTITIONS})
-    return stored.where(F.col("dg_id").isNotNull()).select(*columns)
+def read_rejects(spark: SparkSession, quarantine: str) -> DataFrame:
+    """Each unusable response of the quarantine once."""
+    return spark.read.parquet(quarantine).dropDuplicates(["response_id", "batch"])

@@ -10,6 +10,7 @@ from teebox.plans.catalog import event_catalog_from
 from teebox.plans.feeds import (duplicate_payload_keys_from, dfs_long_from, odds_fetch_history_from,
                                 odds_long_from, odds_snapshot_asof_from, payload_rejects_from,
                                 predictions_long_from)
+from teebox.plans.markets import dfs_scoring_audit_from
 
 
 def test_guard_reasons(spark):
@@ -103,3 +104,38 @@ def test_predictions_follow_catalog_flag(spark):
     ])
     got = sorted_rows(predictions_long_from(df, catalog), "event_id", "event_name", "win")
     assert got == [(14, "The Masters", 0.1), (16, "Other", 0.1)]
+
+
+def test_bodies_are_parsed_once_and_never_shuffled(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = odds_long_from(responses(spark, [odds_response(1, odds_body([]), at(1))]))
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("parseJson") == 1
+    above_the_shuffle = plan[:plan.index("Exchange")]
+    assert plan.count("Exchange") == 1 and "body" not in above_the_shuffle
+
+
+def test_repeated_json_keys_and_other_white_space(spark):
+    body = '{"event_name": "x", "event_name": "\\tMasters\\n", "odds": [{"dg_id": 1, "close_odds": 0.5}]}'
+    got = odds_long_from(responses(spark, [odds_response(1, body, at(1))]))
+    assert sorted_rows(got, "dg_id", "event_name", "close_odds") == [(1, "Masters", 0.5)]
+
+
+def test_scoring_audit(spark):
+    parts = ("hole_score_pts", "streak_pts", "bogey_free_pts", "hole_in_one_pts", "sub_70_pts")
+
+    def rec(dg_id, fin_text, finish_pts, total_pts):
+        return {"dg_id": dg_id, "fin_text": fin_text, "finish_pts": finish_pts, "total_pts": total_pts,
+                **{p: 10.0 for p in parts}}
+
+    recs = [rec(1, "1", 30.0, 80.0), rec(2, "T11", 6.0, 56.0), rec(3, "T11", 7.0, 57.0), rec(4, "CUT", 0.0, 50.5),
+            rec(5, "51", 0.0, 50.0), rec(6, "MDF", 0.0, 50.0), rec(7, "2", None, 70.0)]
+    df = responses(spark, [dfs_response(1, dfs_body(recs), at(1)),
+                           dfs_response(2, dfs_body(recs, site="fanduel"), at(1), site="fanduel")])
+    got = sorted_rows(dfs_scoring_audit_from(dfs_long_from(df)), "dg_id", "expected_finish", "total_diff", "verdict")
+    assert got == [(1, 30.0, 0.0, "ok"), (2, 6.0, 0.0, "ok"), (3, 6.0, 0.0, "finish"), (4, 0.0, 0.5, "total"),
+                   (5, 0.0, 0.0, "ok"), (6, None, 0.0, "unknown"), (7, 20.0, None, "unknown")]

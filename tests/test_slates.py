@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from teebox.functions.finish import finish_parts
 from teebox.functions.prices import american_price, implied_probability
-from teebox.plans.slates import (book_dump_quotes_from, implied_probability_from, line_movement_from,
-                                 lineup_audit_from, lineup_exposure_from, odds_rank_from,
+from teebox.plans.slates import (book_dump_quotes_from, catalog_event_match_from, implied_probability_from,
+                                 line_movement_from, lineup_audit_from, lineup_exposure_from, lineup_results_from,
+                                 odds_rank_from, player_crosswalk_from,
                                  price_dump_rejects_from)
 
 LINES = "row_id bigint, source_file string, line_no int, line string"
@@ -172,3 +173,39 @@ def test_best_lineup_matches_brute_force(spark):
             assert got[folder] is None
         else:
             assert got[folder] == pytest.approx(best)
+
+
+def test_crosswalk_statuses(spark):
+    known = spark.createDataFrame([(1, "Jon Rahm"), (2, "Lee Smith"), (3, "lee  smith")], "dg_id bigint, known_name string")
+    aliases = spark.createDataFrame([("Rahmbo", 1), ("Rahmbo", 1), ("Two", 1), ("Two", 2)], "alias string, dg_id bigint")
+    names = spark.createDataFrame([(" JON  rahm ",), ("Lee Smith",), ("rahmbo",), ("two",), ("Nobody",)], "name string")
+    assert sorted_rows(player_crosswalk_from(names, known, aliases)) == [
+        (" JON  rahm ", 1, "direct"), ("Lee Smith", None, "ambiguous"), ("Nobody", None, "unmatched"),
+        ("rahmbo", 1, "alias"), ("two", None, "unmatched")]
+
+
+def test_lineup_results_rank_ties(spark):
+    standings = spark.createDataFrame(
+        [(i, f"{TOP}/contest-standings-1.csv", f"P{i}", 0.1 * i) for i in range(1, 8)],
+        "row_id bigint, source_file string, player string, fpts double")
+    crosswalk = spark.createDataFrame([(f"P{i}", i, "direct") for i in range(1, 8)],
+                                      "name string, dg_id bigint, status string")
+    lineups = spark.createDataFrame([
+        (1, f"{TOP}/entries_upload.csv", 1, 1, 2, 3, 4, 5, 6), (2, f"{TOP}/entries_upload.csv", 2, 6, 5, 4, 3, 2, 1),
+        (3, f"{TOP}/entries_upload.csv", 3, 1, 2, 3, 4, 5, None), (4, f"{TOP}/entries_upload.csv", 4, 2, 3, 4, 5, 6, 7),
+        (5, f"{TOP}/entries_upload.csv", 5, 1, 2, 3, 4, 5, 42)], LINEUPS)
+    got = sorted_rows(lineup_results_from(lineups, _salaries(spark), standings, crosswalk),
+                      "row_id", "filled", "scored", "total_fpts", "rank")
+    assert got == [(1, 6, 6, 2.1, 2), (2, 6, 6, 2.1, 2), (3, 5, 5, None, None), (4, 6, 6, 2.7, 1),
+                   (5, 6, 5, None, None)]
+
+
+def test_folder_takes_the_nearest_event_however_far(spark):
+    files = spark.createDataFrame([("top/2024-04-14 Masters/a.csv",), ("top/2024-04-14 Unknown/a.csv",)],
+                                  "source_file string")
+    parts = files.select("source_file", F.regexp_extract("source_file", "/(.*)/", 1).alias("folder")).select(
+        "*", F.to_date(F.substring("folder", 1, 10)).alias("folder_date"), F.substring("folder", 12, 99).alias("folder_event"))
+    catalog = spark.sql("SELECT 14L event_id, 2024L year, 'Big Masters' event_name, DATE'2024-05-14' event_completed "
+                        "UNION ALL SELECT 14L, 2020L, 'Masters', DATE'2020-04-14'")
+    assert sorted_rows(catalog_event_match_from(parts, catalog), "folder_event", "year", "days_off", "status") == [
+        ("Masters", 2024, 30, "matched"), ("Unknown", None, None, "unmatched")]
