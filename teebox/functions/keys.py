@@ -21,7 +21,9 @@ def _as_decimal(text: Column) -> Column:
 def whole_number(text: Column) -> Column:
     """bigint value of ``text`` when it denotes a whole number, else null."""
     d = _as_decimal(text)
-    return F.when(d == F.floor(d), d.try_cast("bigint"))
+    # Plain digits are nearly all ids; only the rest pays for decimals.
+    plain = text.cast("string").rlike("^[0-9]{1,18}$")
+    return F.when(plain, text.try_cast("bigint")).when(d == F.floor(d), d.try_cast("bigint"))
 
 
 def number_status(text: Column) -> Column:

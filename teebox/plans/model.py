@@ -57,20 +57,22 @@ def model_frame(features: DataFrame, split: DataFrame, label: str) -> tuple[Data
 
 
 def training_means(train: DataFrame, feature_cols: list[str]) -> dict[str, float]:
-    """Mean of each feature over the training rows (0 for a feature with none)."""
+    """Mean of each column over the training rows (0 for a column with none)."""
     row = train.agg(*[F.avg(F.when(~F.isnan(c), F.col(c))).alias(c) for c in feature_cols]).first()
     return {c: (float(row[c]) if row[c] is not None else 0.0) for c in feature_cols}
 
 
 def fit_and_predict(frame: DataFrame, feature_cols: list[str], ridge: float = RIDGE) -> DataFrame:
     """Impute with training means and fit a ridge regression on training rows;
-    predict the validation rows."""
+    predict the validation rows.  Without training rows every prediction is 0."""
     means = training_means(frame.where(F.col("split") == "training"), feature_cols)
     filled = frame.select(
         *KEYS, "split", "label",
         *[F.coalesce(F.when(~F.isnan(c), F.col(c)), F.lit(means[c])).alias(c) for c in feature_cols])
     train = filled.where(F.col("split") == "training")
     test = filled.where(F.col("split") == "validation")
+    if train.isEmpty():
+        return test.select(*KEYS, F.lit(0.0).alias("pred_y"), F.col("label").alias("test_y"))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=feature_cols, outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="label", regParam=ridge, elasticNetParam=0.0),

@@ -18,6 +18,8 @@ CONTEST_STANDINGS = "contest_standings"
 PRICE_LINES = "price_lines"
 NAME_ALIASES = "name_aliases"
 
+PARSE_PARTITIONS_CONF = "spark.teebox.parsePartitions"
+
 SLATE_TABLES = (SLATE_SALARIES, SLATE_PROJECTIONS, LINEUP_UPLOADS, CONTEST_STANDINGS, PRICE_LINES)
 
 
@@ -26,5 +28,12 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Lazy scan of one landed table."""
-    return spark.read.parquet(table_path(root, name))
+    """Lazy scan of one landed table.
+
+    Documents are parsed in the tasks that scan them.  Where they landed as
+    few large row groups, ``spark.teebox.parsePartitions`` deals them into
+    that many partitions first; unset, nothing is shuffled.
+    """
+    df = spark.read.parquet(table_path(root, name))
+    parts = spark.conf.get(PARSE_PARTITIONS_CONF, None) if name in (FEED_RESPONSES, COURSE_PAGES) else None
+    return df.repartition(int(parts)) if parts else df
