@@ -9,9 +9,6 @@ codegen's field limit, so only the final aggregation and joins see them.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -272,7 +269,7 @@ def read_training_csv(spark: SparkSession, root: str, path: str) -> DataFrame:
 def split_saved_dataset(saved: DataFrame, holdout: int = HOLDOUT_EVENTS) -> DataFrame:
     """Rows of a saved training dataset with their split and their number of filled feature columns."""
     values = [c for c in saved.columns if c not in (*KEYS, "event_name", "player_name", "order")]
-    filled = reduce(add, [F.col(c).isNotNull().cast("bigint") for c in values], F.lit(0).cast("bigint"))
+    filled = F.size(F.array_compact(F.array(*[F.when(F.col(c).isNotNull(), 1) for c in values]))).cast("bigint")
     name = F.col("player_name") if "player_name" in saved.columns else F.lit(None).cast("string")
     rows = saved.select(*KEYS, "order", name.alias("player_name"), filled.alias("filled"))
     return holdout_split(rows, holdout).select(*KEYS, "order", "split", "player_name", "filled")
