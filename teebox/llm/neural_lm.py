@@ -1,11 +1,16 @@
 """Language-model scoring with a small log-bilinear network.
 
-All training documents are counted for exact word frequencies.  The most
-frequent words, the end of a text and "any other word" are the classes of the
-network: the two classes before a word predict its own by an inner product.
-Noise-contrastive estimation trains a copy in every partition of the training
-documents, and the copies are averaged.  Scores are normalised over all
-classes; a word outside them also pays for its share among the other words.
+All training documents are counted for exact word frequencies.  Every word
+that is frequent enough to learn from is a class of the network, and so are
+the end of a text and "any other word"; their number grows with the training
+text.  The two classes before a word predict its own by an inner product.
+
+Classes are cut into groups of about equal frequency.  A score is the
+probability of the group times that of the class within it, so it is
+normalised over all classes at the cost of a few hundred.  Noise-contrastive
+estimation trains a copy in every partition of the training documents, and each
+class gets the mean of the copies that have seen it.  A word outside the
+classes also pays for its share among the other words.
 """
 
 from __future__ import annotations
@@ -17,8 +22,6 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +29,15 @@ from teebox.llm.labelled import fold
 from teebox.sources.stages import run_table
 from teebox.sources.tables import read_table
 
-#: Classes of the network, and words whose counts tasks hold in memory; counts of all others are joined.
+#: The fewest classes of the network, and words whose counts tasks hold in memory; counts of all others are joined.
 CLASSES, HELD_WORDS = 400, 200_000
+#: Words that occur this often are classes.  In large inputs the count is this share of the root of all tokens, so tasks can hold the network.
+CLASS_COUNT, CLASS_SHARE = 50, 0.01
+#: Rows of the network that are averaged together.
+BLOCK = 512
 WIDTH, NOISE, BATCH, RATE = 8, 32, 2048, 0.1
+#: Where Adagrad's sums of squares begin: low enough for words that occur a few times in a partition.
+FIRST_SQUARE = 1e-4
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
@@ -77,62 +86,105 @@ class Vocabulary:
 
 @dataclass
 class LogBilinear:
-    """``scores = (last[c1] + before[c2]) @ target.T + bias`` for the two classes before a token."""
+    """``scores = [last[c1] + before[c2], 1] @ target.T`` for the two classes before a token.
+
+    The rows of ``target`` are the classes and then their groups; its last
+    column is the bias.  Group ``g`` has the classes from ``starts[g]`` up to
+    ``starts[g + 1]``.
+    """
 
     last: np.ndarray
     before: np.ndarray
     target: np.ndarray
-    bias: np.ndarray
+    starts: np.ndarray
 
     @classmethod
     def start(cls, class_counts: np.ndarray, seed: int = 11) -> LogBilinear:
-        rng, n = np.random.default_rng(seed), len(class_counts)
-        weights = [rng.normal(0, 0.1, (n, WIDTH)).astype(np.float32) for _ in range(3)]
-        return cls(*weights, np.log(class_counts / class_counts.sum()).astype(np.float32))
+        rng, share = np.random.default_rng(seed), class_counts / class_counts.sum()
+        group = ((np.cumsum(share) - share / 2) * np.ceil(np.sqrt(len(share)))).astype(np.int64)
+        starts = np.r_[np.flatnonzero(np.diff(group, prepend=-1)), len(share)]
+        rows = len(share) + len(starts) - 1
+        last, before, target = (rng.normal(0, 0.1, (rows, WIDTH)).astype(np.float32) for _ in range(3))
+        bias = np.log(np.r_[share, np.add.reduceat(share, starts[:-1])]).astype(np.float32)
+        return cls(last, before, np.c_[target, bias], starts)
+
+    def groups(self) -> np.ndarray:
+        """The group of every class."""
+        return np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts))
+
+    def context(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        rows = np.ones((len(first), WIDTH + 1), np.float32)
+        np.add(self.last[first], self.before[second], out=rows[:, :WIDTH])
+        return rows
+
+    def train(self, batches: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], class_counts: np.ndarray, seed: int = 13) -> np.ndarray:
+        """One pass of noise-contrastive estimation with Adagrad; returns how often each row was a target.
+
+        Each batch shares its noise, which is drawn from the groups for groups,
+        and for classes from those that share a group.
+        """
+        rng, classes, group = np.random.default_rng(seed), self.starts[-1], self.groups()
+        shared = np.diff(self.starts)[group] > 1
+        noise = np.r_[np.where(shared, class_counts, 0), np.bincount(group, class_counts)]
+        noise[:classes] /= max(noise[:classes].sum(), 1e-9)
+        noise[classes:] /= noise[classes:].sum()
+        log_noise = np.log(NOISE * np.maximum(noise, 1e-30)).astype(np.float32)
+        below = np.cumsum(noise)
+        squares = [np.full_like(w, FIRST_SQUARE) for w in (self.last, self.before, self.target)]
+        seen = np.zeros(len(noise), np.int64)
+        logistic = lambda x: np.tanh(x * np.float32(0.5)) * np.float32(0.5) + np.float32(0.5)
 
-    def flat(self) -> np.ndarray:
-        return np.concatenate([w.ravel() for w in (self.last, self.before, self.target, self.bias)])
+        def step(weights: np.ndarray, square: np.ndarray, at: np.ndarray, gradient: np.ndarray, size: int) -> None:
+            order = np.argsort(at)
+            at = at[order]
+            begins = np.flatnonzero(np.diff(at, prepend=-1))
+            rows, summed = at[begins], np.add.reduceat(gradient[order], begins) / np.float32(np.sqrt(size))
+            now = square[rows] + summed * summed
+            square[rows] = now
+            weights[rows] -= np.float32(RATE) * summed / np.sqrt(now)
 
-    @classmethod
-    def from_flat(cls, values: np.ndarray) -> LogBilinear:
-        n = len(values) // (3 * WIDTH + 1)
-        return cls(*values[: 3 * n * WIDTH].astype(np.float32).reshape(3, n, WIDTH), values[3 * n * WIDTH :].astype(np.float32))
-
-    def train(self, batches: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], class_counts: np.ndarray, seed: int = 13) -> None:
-        """One pass of noise-contrastive estimation with Adagrad; each batch shares its noise words."""
-        rng, n = np.random.default_rng(seed), len(self.bias)
-        noise = class_counts / class_counts.sum()
-        log_noise = np.log(NOISE * noise).astype(np.float32)
-        squares = [np.full_like(w, 1e-2) for w in (self.last, self.before, self.target, self.bias)]
-        summed = lambda at, g: np.stack([np.bincount(at, column, n) for column in np.ascontiguousarray(g.T)], 1)
-        logistic = lambda x: np.tanh(x * np.float32(0.5)) * np.float32(0.5) + np.float32(0.5)
         for first, second, word in batches:
-            false = rng.choice(n, NOISE, p=noise)
-            context = self.last[first] + self.before[second]
-            true_error = logistic((context * self.target[word]).sum(1) + self.bias[word] - log_noise[word]) - 1
-            false_error = logistic(context @ self.target[false].T + self.bias[false] - log_noise[false])
-            back = true_error[:, None] * self.target[word] + false_error @ self.target[false]
-            toward = summed(word, true_error[:, None] * context)
-            np.add.at(toward, false, false_error.T @ context)
-            bias = np.bincount(word, true_error, n)
-            np.add.at(bias, false, false_error.sum(0))
-            for weights, square, step in zip((self.last, self.before, self.target, self.bias), squares, (summed(first, back), summed(second, back), toward, bias)):
-                step = (step / np.sqrt(len(word))).astype(np.float32)
-                square += step * step
-                weights -= RATE * step / np.sqrt(square)
+            context = self.context(first, second)
+            back = np.zeros_like(context)
+            inner = np.flatnonzero(shared[word])
+            for true, own, low in ((group[word] + classes, slice(None), below[classes - 1]), (word[inner], inner, 0.0)):
+                if not len(true):
+                    continue
+                false = np.searchsorted(below, low + rng.random(NOISE) * (1 - 1e-12), side="right")
+                rows, near, far = context[own], self.target[true], self.target[false]
+                true_error = logistic(np.einsum("ij,ij->i", rows, near) - log_noise[true]) - 1
+                false_error = logistic(rows @ far.T - log_noise[false])
+                back[own] += true_error[:, None] * near + false_error @ far
+                step(self.target, squares[2], np.r_[true, false], np.r_[true_error[:, None] * rows, false_error.T @ rows], len(word))
+            step(self.last, squares[0], first, back[:, :WIDTH], len(word))
+            step(self.before, squares[1], second, back[:, :WIDTH], len(word))
+            seen += np.bincount(np.r_[word, group[word] + classes], minlength=len(seen))
+        return seen
 
     def log10(self, first: np.ndarray, second: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Normalised log10 probabilities; each distinct context is normalised once."""
-        n = len(self.bias)
-        contexts, which = np.unique(first * n + second, return_inverse=True)
-        rows = self.last[contexts // n] + self.before[contexts % n]
-        total = np.empty(len(contexts))
-        for at in range(0, len(contexts), 4096):
-            scores = rows[at : at + 4096] @ self.target.T + self.bias
-            top = scores.max(1)
-            total[at : at + 4096] = top + np.log(np.exp(scores - top[:, None]).sum(1))
-        own = np.einsum("ij,ij->i", rows[which], self.target[word]) + self.bias[word]
-        return (own - total[which]) / np.log(10)
+        """Normalised log10 probabilities; each distinct context is normalised once over the groups."""
+        classes, group = self.starts[-1], self.groups()[word]
+        contexts, which = np.unique(first * classes + second, return_inverse=True)
+        rows = self.context(contexts // classes, contexts % classes)
+        found = np.einsum("ij,ij->i", rows[which], self.target[classes + group]) - _log_total(rows, self.target[classes:])[which]
+        order = np.argsort(group, kind="stable")
+        ends = np.searchsorted(group[order], np.arange(len(self.starts)))
+        for g in np.flatnonzero((np.diff(self.starts) > 1) & (np.diff(ends) > 0)):
+            own = order[ends[g] : ends[g + 1]]
+            near = rows[which[own]]
+            found[own] += np.einsum("ij,ij->i", near, self.target[word[own]]) - _log_total(near, self.target[self.starts[g] : self.starts[g + 1]])
+        return found.astype(np.float64) / np.log(10)
+
+
+def _log_total(rows: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """The logarithm of the summed exponentials of each row's scores."""
+    total, size = np.empty(len(rows), np.float32), max(1, 200_000 // len(target))
+    for at in range(0, len(rows), size):
+        scores = rows[at : at + size] @ target.T
+        top = scores.max(1)
+        scores -= top[:, None]
+        total[at : at + size] = top + np.log(np.exp(scores, out=scores).sum(1))
+    return total
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,19 +208,20 @@ def learn_vocabulary(training: DataFrame) -> tuple[Vocabulary, DataFrame]:
     counts = run_table(counted, "counts")
     ends = training.count()
     types, tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    classes = max(CLASSES, counts.where(F.col("n") >= max(CLASS_COUNT, CLASS_SHARE * tokens**0.5)).count())
     # Through a table: collecting a sorted limit would send the driver as many rows from every task.
-    held = run_table(counts.orderBy(F.desc("n"), "word").limit(HELD_WORDS), "held").collect()
+    held = run_table(counts.orderBy(F.desc("n"), "word").limit(max(HELD_WORDS, classes)), "held").collect()
     held.sort(key=lambda r: (-r.n, r.word))
     vocabulary = Vocabulary({bytes(r.word): i for i, r in enumerate(held)}, np.array([r.n for r in held], np.int64),
-                            min(CLASSES, len(held)), ends, tokens + ends, types + (ends > 0))
+                            min(classes, len(held)), ends, tokens + ends, types + (ends > 0))
     return vocabulary, counts
 
 
 def train_model(training: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
-    """Copies trained on every partition of ``training``, averaged in two steps by the tokens that each has seen."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = 0
+    """Copies trained on every partition of ``training``; each row is averaged by how often the copies have seen it."""
+    width = 3 * WIDTH + 1
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def examples():
             held, size = [], 0
             for batch in batches:
@@ -182,22 +235,38 @@ def train_model(training: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
                 yield from cut(held)
 
         def cut(held):
-            nonlocal seen
             first, second, word = contexts(held, vocabulary.classes)
-            seen += len(word)
             for at in range(0, len(word), BATCH):
                 yield first[at : at + BATCH], second[at : at + BATCH], word[at : at + BATCH]
 
         model = LogBilinear.start(vocabulary.class_counts())
-        model.train(examples(), vocabulary.class_counts())
-        if seen:
-            yield pa.RecordBatch.from_arrays([pa.array([model.flat().astype(np.float64)], pa.list_(pa.float64())), pa.array([float(seen)])], names=["weights", "seen"])
-
-    copies = training.select("text").mapInArrow(run, "weights array<double>, seen double").select(
-        array_to_vector("weights").alias("w"), "seen", (F.spark_partition_id() % 64).alias("part"))
-    parts = copies.groupBy("part").agg(Summarizer.mean(F.col("w"), F.col("seen")).alias("w"), F.sum("seen").alias("seen"))
-    mean = parts.withColumn("all", F.lit(0)).groupBy("all").agg(vector_to_array(Summarizer.mean(F.col("w"), F.col("seen"))).alias("w")).first()
-    return LogBilinear.from_flat(np.array(mean.w)) if mean else LogBilinear.start(vocabulary.class_counts())
+        seen = model.train(examples(), vocabulary.class_counts())
+        rows = np.flatnonzero(seen)
+        for part in np.split(rows, np.flatnonzero(np.diff(rows // BLOCK)) + 1):
+            if len(part):
+                weights = np.c_[model.last[part], model.before[part], model.target[part]]
+                yield block(part[0] // BLOCK, part, weights, seen[part])
+
+    def block(at: int, rows: np.ndarray, weights: np.ndarray, seen: np.ndarray) -> pa.RecordBatch:
+        data = (rows.astype(np.int64), weights.astype(np.float32), seen.astype(np.int64))
+        return pa.RecordBatch.from_arrays([pa.array([at], pa.int64()), *(pa.array([d.tobytes()], pa.binary()) for d in data)], names=["block", "rows", "weights", "seen"])
+
+    def mean(copies: pa.Table) -> pa.Table:
+        at = copies["block"][0].as_py()
+        total, seen = np.zeros((BLOCK, width)), np.zeros(BLOCK, np.int64)
+        for rows, weights, n in zip(copies["rows"], copies["weights"], copies["seen"]):
+            own, n = np.frombuffer(rows.as_py(), np.int64) - at * BLOCK, np.frombuffer(n.as_py(), np.int64)
+            total[own] += np.frombuffer(weights.as_py(), np.float32).reshape(-1, width) * n[:, None]
+            seen[own] += n
+        own = np.flatnonzero(seen)
+        return pa.Table.from_batches([block(at, own + at * BLOCK, total[own] / seen[own, None], seen[own])])
+
+    schema = "block bigint, rows binary, weights binary, seen binary"
+    model = LogBilinear.start(vocabulary.class_counts())
+    for found in training.select("text").mapInArrow(run, schema).groupBy("block").applyInArrow(mean, schema).collect():
+        rows, weights = np.frombuffer(found.rows, np.int64), np.frombuffer(found.weights, np.float32).reshape(-1, width)
+        model.last[rows], model.before[rows], model.target[rows] = np.split(weights, [WIDTH, 2 * WIDTH], 1)
+    return model
 
 
 def contexts(texts: list[np.ndarray], end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
