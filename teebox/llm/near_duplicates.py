@@ -102,7 +102,8 @@ def rare_values(sets: DataFrame, width: int, shared: int) -> DataFrame:
     per_set = values.join(common, "value").groupBy("id", "n").agg(F.array_sort(F.collect_list(F.struct("often", "value"))).alias("v"))
     listed = per_set.select("id", "n", F.size("v").alias("size"), F.posexplode(
         F.transform("v", lambda x, i: F.struct(x.value.alias("value"), F.get(F.col("v.value"), i - 1).alias("before")))).alias("at", "v"))
-    least = F.when(F.col("n") <= width, F.col("n") * PERCENT / 100).otherwise(shared)
+    # A similar set can be larger by a third; only if that fits a sketch too do both sketches hold all that is shared.
+    least = F.when(F.col("n") <= width * PERCENT / 100, F.col("n") * PERCENT / 100).otherwise(shared)
     return listed.select("v.value", "v.before", "id", "n", (F.col("size") - F.col("at")).alias("rest")).where(F.col("rest") >= least)
 
 

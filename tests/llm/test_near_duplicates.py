@@ -47,6 +47,15 @@ def test_groups_match_all_pairs(spark, seed):
     assert got == groups_by_definition(rows)
 
 
+@pytest.mark.parametrize(("words", "added"), [(35, 10), (260, 85)])
+def test_pairs_on_both_sides_of_a_sketch_width_are_linked(spark, words, added):
+    rows = [(2 * i + j, " ".join(f"w{i}x{k}" for k in range(words + j * added))) for i in range(40) for j in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {r.doc_id: r.component_id for r in near.find_near_duplicates(docs).collect()} == {i: i - i % 2 for i, _ in rows}
+    apart = docs.selectExpr("doc_id as id", "doc_id as component")
+    assert {(r.a, r.b) for r in near.pairs_across(apart, docs).collect()} == {(i, i + 1) for i in range(0, 80, 2)}
+
+
 def test_odd_rows(spark):
     long = " ".join(map(str, range(50_000)))
     rows = [(None, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f"), (9, long), (8, long + " end")]
