@@ -65,7 +65,9 @@ isc | isc | isc license | isc | opensource org licenses? isc
 lgpl-2.1 | general | (?:gnu )?(?:lesser|library) general public license(?: as published by the free software foundation)?(?: either)?(?: version| v)? ?2(?: [01])? | lgpl 2 [01](?: only| or later)? | gnu org licenses (?:old licenses )?lgpl 2 [01]
 lgpl-3.0 | general | (?:gnu )?lesser general public license(?: as published by the free software foundation)?(?: either)?(?: version| v)?(?: ?3(?: 0)?)? | lgpl 3 0(?: only| or later)? | gnu org licenses lgpl(?: 3 0)?
 lppl-1.3c | latex | latex project public license(?: version| v)?(?: 1 3[ac]?)? | lppl 1 3[ac] | latex project org lppl
-mit | mit | (?:mit|expat|x11) license | mit | opensource org licenses? mit
+mit | mit | mit license | mit | opensource org licenses? mit
+mit | expat | expat license | expat | directory fsf org wiki license expat
+mit | x11 | x11 license | x11 | directory fsf org wiki license x11
 mit-0 | attribution | mit no attribution(?: license)? | mit 0 | github com aws mit 0
 mpl-1.1 | mozilla | mozilla public license(?: version| v)? 1(?: [01])? | mpl 1 [01] | mozilla org mpl mpl 1 1
 mpl-2.0 | mozilla | mozilla public license(?: version| v)? 2(?: 0)? | mpl 2 0 | mozilla org mpl 2 0

@@ -32,6 +32,8 @@ def test_phrases_match_a_word_by_word_search():
     ("under the GNU Lesser General Public License, version 2.1", ["lgpl-2.1"]),
     ("See https://www.mozilla.org/MPL/2.0/", ["mpl-2.0"]),
     ("http://creativecommons.org/licenses/by-nc-sa/4.0/", ["cc-by-nc-sa"]),
+    ("Under the Expat License", ["mit"]),
+    ("See the X11 license", ["mit"]),
     ("This text has no license at all.", []),
 ])
 def test_signatures_and_suppression(text, labels):
@@ -43,6 +45,21 @@ def test_there_are_hundreds_of_rules_in_order_of_kind():
     assert [r.priority for r in scan.RULES] == sorted(r.priority for r in scan.RULES)
 
 
+def alternatives(pattern):
+    """What a pattern made of words, groups and optional parts can match, at its shortest."""
+    pattern = re.sub(r"\(\?<?=.\)|\\[dw][*+]?|\[[^]]*\]", "_", pattern)
+    pattern = re.sub(r"(?<=[a-z0-9_ ])\?", "", pattern)
+    while inner := re.search(r"\(\?:([^()]*)\)(\??)", pattern):
+        options = [""] if inner[2] else inner[1].split("|")
+        return [x for option in options for x in alternatives(pattern[: inner.start()] + option + pattern[inner.end() :])]
+    return pattern.split("|")
+
+
+def test_every_keyword_occurs_in_all_that_its_rule_matches():
+    for rule in scan.RULES:
+        assert all(rule.keyword.decode() in text for text in alternatives(rule.pattern.pattern.decode())), rule
+
+
 def test_frame_keeps_rows_and_columns(spark):
     docs = spark.createDataFrame([(1, None, 5), (1, None, 5), (None, "MIT License " * 50_000, 6)], "doc_id bigint, text string, score int")
     rows = scan.scan_licenses(docs).orderBy("score").collect()
