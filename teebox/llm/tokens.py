@@ -1,8 +1,8 @@
 """Token ids of whole texts, from a byte-level BPE vocabulary file.
 
 The ids are those of the ``tokenizers`` library for the same file.  The merges
-run in ``tiktoken``, which is several times faster on one core.  Strings that
-spell a special token are encoded as ordinary text.
+run in ``tiktoken``, which is several times faster on one core.  A string that
+spells an added token gets that token's id.
 """
 
 from __future__ import annotations
@@ -39,12 +39,12 @@ def _printable_bytes() -> dict[str, int]:
 @lru_cache(maxsize=2)
 def encoding(contents: bytes) -> tiktoken.Encoding:
     model = json.loads(contents)
-    special = {t["content"] for t in model.get("added_tokens", ())}
+    special = {t["content"]: t["id"] for t in model.get("added_tokens", ())}
     spelled = _printable_bytes()
     ranks = {bytes(spelled[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_ids(contents: bytes, text: str | None) -> np.ndarray:
     """The ids of ``text`` (null: empty) and the end id, as little-endian unsigned 32-bit numbers."""
-    return np.array([*encoding(contents).encode_ordinary(text or ""), END_ID], "<u4")
+    return np.array([*encoding(contents).encode(text or "", allowed_special="all"), END_ID], "<u4")

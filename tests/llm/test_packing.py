@@ -13,13 +13,12 @@ from teebox.llm import packed_ids, tokens
 from tokenizers import Tokenizer
 
 # Made-up texts with odd white space, scripts and lengths.
-TEXTS = [None, "", "  two  spaces\n\n\ttab ", "don't 12 ½² é 漢字 \U0001f600", "<|endoftext|> spelled out", "word " * 3000, "x" * 5000]
+TEXTS = [None, "", "  two  spaces\n\n\ttab ", "don't 12 ½² é 漢字 \U0001f600", "<|endoftext|> spelled out", "in<|endoftext|>  the middle", "word " * 3000, "x" * 5000]
 
 
 @pytest.fixture(scope="module")
 def expected_ids():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY))
-    tokenizer.encode_special_tokens = True
     return {t: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for t in TEXTS}
 
 
