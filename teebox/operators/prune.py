@@ -7,7 +7,7 @@ NaN counts as missing, as it does in the tables this replaces.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -19,6 +19,11 @@ def _present(df: DataFrame, c: str):
     return col
 
 
+def fill_flags(df: DataFrame, c: str) -> Column:
+    """1 where column ``c`` has a value, else 0."""
+    return _present(df, c).isNotNull().cast("bigint")
+
+
 def fill_counts(df: DataFrame) -> DataFrame:
     """Long table (column, non_null, rows) for every column of ``df``.
 

@@ -113,6 +113,19 @@ def _long(latest: DataFrame, feed: str) -> DataFrame:
     return explode_records(latest, [*REQUEST_KEY[feed], "event_name", "response_id"])
 
 
+def long_from_latest(latest: DataFrame, feed: str, catalog: DataFrame) -> DataFrame:
+    """A feed's long table from the latest valid response of each request.
+
+    Prediction bodies carry no event id, so of these only the catalog's archived
+    events are kept and named by it.
+    """
+    if feed != "preds":
+        return _long(latest, feed).select(*(ODDS_LONG_COLUMNS if feed == "odds" else DFS_LONG_COLUMNS))
+    kept = archived_filter(catalog).select("event_id", "year", "event_name")
+    rows = explode_records(latest, ["event_id", "year", "response_id"])
+    return rows.join(kept, ["event_id", "year"], "inner").select(*PREDS_LONG_COLUMNS)
+
+
 # ---------------------------------------------------------------- odds
 
 def odds_long_from(responses: DataFrame) -> DataFrame:
@@ -153,10 +166,7 @@ def predictions_long_from(responses: DataFrame, catalog: DataFrame) -> DataFrame
     exactly 'no'.  The event name comes from the catalog; prediction bodies
     carry no event id.
     """
-    kept = archived_filter(catalog).select("event_id", "year", "event_name")
-    latest = latest_records(read_responses(responses, "preds"), "preds")
-    rows = explode_records(latest, ["event_id", "year", "response_id"])
-    return rows.join(kept, ["event_id", "year"], "inner").select(*PREDS_LONG_COLUMNS)
+    return long_from_latest(latest_records(read_responses(responses, "preds"), "preds"), "preds", catalog)
 
 
 # ---------------------------------------------------------------- rejects and audits

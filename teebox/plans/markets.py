@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from teebox.functions.finish import finish_parts
+from teebox.operators.ordering import ordinal
 from teebox.plans.catalog import event_catalog_from
 from teebox.plans.feeds import DFS_LONG_SQL, ODDS_LONG_SQL, PREDICTIONS_LONG_SQL, dfs_long_from, odds_long_from, predictions_long_from
 from teebox.sources.tables import EVENT_LIST, FEED_RESPONSES, read_table
@@ -237,6 +238,30 @@ def expected_value_from(odds_long: DataFrame, preds_long: DataFrame) -> DataFram
     )
 
 
+def value_bet_backtest_from(odds_long: DataFrame, preds_long: DataFrame, dfs_long: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per year and book, the result of staking one unit on every win price that the model thinks too long.
+
+    Bets are settled at the price quoted.  ``drawdown`` is the largest fall of the
+    running profit, which starts at 0 and takes each event's bets at once.
+    """
+    results = _won(results_from(finish_normalize_from(dfs_long))).select(*EVENT, "dg_id", "won")
+    quotes = expected_value_from(odds_long, preds_long).join(results, [*EVENT, "dg_id"], "left")
+    value = F.col("ev") > 0
+    gain = F.when(F.col("won") == 1, 1 / F.col("p_book") - 1).when(F.col("won") == 0, -1.0)
+    events = quotes.groupBy(*EVENT, "book").agg(
+        F.count_if(value & F.col("won").isNotNull()).alias("bets"), F.count_if(value & (F.col("won") == 1)).alias("wins"),
+        F.count_if(value & F.col("won").isNull()).alias("unsettled"),
+        F.coalesce(F.sum(F.when(value, gain)), F.lit(0.0)).alias("gain"))
+    # A book has one row per event here, so a window holds the events of a year at most.
+    finished = ordinal(catalog.select(*EVENT, "event_completed"), ["event_completed"], ["event_id", "year"])
+    so_far = Window.partitionBy("year", "book").orderBy("order").rowsBetween(Window.unboundedPreceding, 0)
+    running = events.join(finished.select(*EVENT, "order"), list(EVENT)).withColumn("profit", F.sum("gain").over(so_far))
+    peak = F.greatest(F.max("profit").over(so_far), F.lit(0.0))
+    return running.withColumn("fall", peak - F.col("profit")).groupBy("year", "book").agg(
+        F.sum("bets").alias("bets"), F.sum("wins").alias("wins"), F.sum("unsettled").alias("unsettled"),
+        F.sum("gain").alias("profit"), F.try_divide(F.sum("gain"), F.sum("bets")).alias("roi"), F.max("fall").alias("drawdown"))
+
+
 # Calibration buckets: (label, lower bound inclusive), ascending.
 CALIBRATION_BUCKETS = (("a", 0.0), ("b", 0.01), ("c", 0.02), ("d", 0.05), ("e", 0.1), ("f", 0.2))
 
@@ -363,6 +388,12 @@ def expected_value(spark: SparkSession, root: str) -> DataFrame:
     return expected_value_from(odds_long_from(r), predictions_long_from(r, _catalog(spark, root)))
 
 
+def value_bet_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Profit, return and worst losing run of backing the model against each book."""
+    r, catalog = _responses(spark, root), _catalog(spark, root)
+    return value_bet_backtest_from(odds_long_from(r), predictions_long_from(r, catalog), dfs_long_from(r), catalog)
+
+
 def market_calibration(spark: SparkSession, root: str) -> DataFrame:
     return market_calibration_from(bet_settlement(spark, root))
 

@@ -209,13 +209,19 @@ def _pct_number(text: F.Column) -> F.Column:
 
 # ---------------------------------------------------------------- files
 
+def event_of(source_file: F.Column) -> tuple[F.Column, F.Column, F.Column]:
+    """``folder``, ``folder_date`` and ``folder_event``: what a path tells of the event."""
+    folder = F.regexp_extract(source_file, r"^[^/]*/(.*)/[^/]*$", 1)
+    date = F.to_date(F.try_to_timestamp(F.substring(folder, 1, 10), F.lit("yyyy-MM-dd")))
+    return folder.alias("folder"), date.alias("folder_date"), F.substring(folder, 12, 1 << 20).alias("folder_event")
+
+
 def slate_file_events_from(tables: dict[str, DataFrame]) -> DataFrame:
     files = None
     for name in SLATE_TABLES:
         part = tables[name].select("source_file")
         files = part if files is None else files.unionByName(part)
     counted = files.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
-    folder = F.regexp_extract("source_file", r"^[^/]*/(.*)/[^/]*$", 1)
     name = file_name_of(F.col("source_file"))
     family = None
     for fam, pattern, prefix in FAMILIES:
@@ -224,9 +230,7 @@ def slate_file_events_from(tables: dict[str, DataFrame]) -> DataFrame:
     family = family.otherwise(F.lit("other"))
     return counted.select(
         "source_file",
-        folder.alias("folder"),
-        F.to_date(F.try_to_timestamp(F.substring(folder, 1, 10), F.lit("yyyy-MM-dd"))).alias("folder_date"),
-        F.substring(folder, 12, 1 << 20).alias("folder_event"),
+        *event_of(F.col("source_file")),
         name.alias("file_name"),
         family.alias("family"),
         "rows",
@@ -357,11 +361,16 @@ def contest_standings_normalize_from(standings: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- identity
 
+def feed_names_from(dfs_long: DataFrame, preds_long: DataFrame) -> DataFrame:
+    """Distinct (dg_id, 'Last, First' player_name) pairs the feeds know."""
+    return (dfs_long.select("dg_id", "player_name")
+            .unionByName(preds_long.select("dg_id", "player_name"))
+            .where(F.col("player_name").isNotNull()).distinct())
+
+
 def known_names_from(dfs_long: DataFrame, preds_long: DataFrame) -> DataFrame:
     """Distinct (dg_id, 'First Last' name) pairs the feeds know."""
-    named = (dfs_long.select("dg_id", "player_name")
-             .unionByName(preds_long.select("dg_id", "player_name"))
-             .where(F.col("player_name").isNotNull()).distinct())
+    named = feed_names_from(dfs_long, preds_long)
     return named.select("dg_id", first_last(F.col("player_name")).alias("known_name"))
 
 
@@ -508,6 +517,18 @@ def lineup_results_from(
         "total_fpts", F.col("rank").cast("bigint"))
 
 
+def lineup_candidates_from(salaries: DataFrame, projections: DataFrame) -> DataFrame:
+    """``folder, player_id, salary, fpts``: golfers of each slate's salary file with exactly one projection."""
+    cands = salaries.groupBy(folder_of(F.col("source_file")).alias("folder"), "player_id").agg(
+        F.min("salary").alias("salary"), F.min(trimmed_key(F.col("name"))).alias("_k"))
+    proj = projections.where(F.col("fpts").isNotNull()).select(
+        folder_of(F.col("source_file")).alias("folder"), trimmed_key(F.col("name")).alias("_k"), "fpts")
+    proj = proj.groupBy("folder", "_k").agg(F.count(F.lit(1)).alias("_n"), F.first("fpts").alias("fpts")).where(
+        F.col("_n") == 1).drop("_n")
+    return cands.join(proj, ["folder", "_k"], "inner").select("folder", "player_id", "salary", "fpts")
+
+
+
 def best_lineup_value_from(salaries: DataFrame, projections: DataFrame, cap: int = SALARY_CAP,
                            size: int = ROSTER_SIZE) -> DataFrame:
     """Highest projected total of ``size`` distinct golfers under the cap, per slate.
@@ -515,13 +536,7 @@ def best_lineup_value_from(salaries: DataFrame, projections: DataFrame, cap: int
     Solved exactly per folder by a knapsack dynamic programme over (golfers
     picked, salary used) in ``applyInPandas``; a group is one slate's field.
     """
-    cands = salaries.groupBy(folder_of(F.col("source_file")).alias("folder"), "player_id").agg(
-        F.min("salary").alias("salary"), F.min(trimmed_key(F.col("name"))).alias("_k"))
-    proj = projections.where(F.col("fpts").isNotNull()).select(
-        folder_of(F.col("source_file")).alias("folder"), trimmed_key(F.col("name")).alias("_k"), "fpts")
-    proj = proj.groupBy("folder", "_k").agg(F.count(F.lit(1)).alias("_n"), F.first("fpts").alias("fpts")).where(
-        F.col("_n") == 1).drop("_n")
-    scored = cands.join(proj, ["folder", "_k"], "inner").select("folder", "salary", "fpts")
+    scored = lineup_candidates_from(salaries, projections).select("folder", "salary", "fpts")
     solved = scored.groupBy("folder").applyInPandas(
         lambda pdf: _best_lineup(pdf, cap, size), "folder string, candidates bigint, best_fpts double")
     folders = salaries.select(folder_of(F.col("source_file")).alias("folder")).distinct()

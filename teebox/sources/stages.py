@@ -93,15 +93,29 @@ def save_run(
     restart from the stage rather than from the raw payloads if an executor
     is lost.
     """
-    run = f"{stage_path(spark, root, stage)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    for name, df in tables.items():
-        df.write.partitionBy(*partition_by).format(source).options(**OPTIONS[source]).save(f"{run}/{name}")
-    return {name: read_saved(spark, f"{run}/{name}", df.schema, source) for name, df in tables.items()}
+    run = new_run(stage_path(spark, root, stage))
+    return {name: save_table(df, f"{run}/{name}", partition_by, source) for name, df in tables.items()}
+
+
+def new_run(folder: str) -> str:
+    """The path of a new run in ``folder``; later runs sort after earlier ones."""
+    return f"{folder}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def save_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), source: str = "parquet") -> DataFrame:
+    """Write ``df`` to the new folder ``path`` and return it as stored."""
+    df.write.partitionBy(*partition_by).format(source).options(**OPTIONS[source]).save(path)
+    return read_saved(df.sparkSession, path, df.schema, source)
 
 
 def latest_run(spark: SparkSession, root: str, stage: str, tables: Sequence[str]) -> str | None:
     """Folder of the newest run of ``stage`` that wrote all of ``tables``, or None."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(stage_path(spark, root, stage))
+    return newest_complete(spark, stage_path(spark, root, stage), tables)
+
+
+def newest_complete(spark: SparkSession, folder: str, tables: Sequence[str]) -> str | None:
+    """The newest run in ``folder`` that wrote all of ``tables``, or None."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     runs = [status.getPath() for status in fs.listStatus(path)] if fs.exists(path) else []
     complete = [run for run in runs if all(fs.exists(run.suffix(f"/{name}/_SUCCESS")) for name in tables)]
