@@ -19,8 +19,8 @@ from teebox.operators.prune import fill_counts, prune_decisions, prune_sparse
 from teebox.operators.widen import widen
 from teebox.plans.catalog import BOOKS, EVENT_CATALOG_SQL as CATALOG_SQL, MARKETS, SITES, event_catalog_from
 from teebox.plans.feeds import DFS_LONG_SQL, dfs_long_from, odds_long_from, predictions_long_from
-from teebox.sources.stages import latest_run, read_saved, run_table, save_run, write_stage
-from teebox.sources.tables import EVENT_LIST, FEED_RESPONSES, read_table
+from teebox.sources.stages import fingerprint, latest_run, read_saved, run_table, save_run, write_stage
+from teebox.sources.tables import EVENT_LIST, FEED_RESPONSES, read_table, table_path
 
 KEYS = ("dg_id", "event_id", "year")
 EVENT = ("event_id", "year")
@@ -253,8 +253,13 @@ def training_csv_export(spark: SparkSession, root: str) -> DataFrame:
 
     The newest export is the one that later jobs read.
     """
-    data = training_dataset(spark, root)
-    return save_run(spark, root, TRAINING_CSV, {"table": data}, source="csv")["table"]
+    stage = _csv_stage(spark, root)
+    return save_run(spark, root, stage, {"table": training_dataset(spark, root)}, source="csv")["table"]
+
+
+def _csv_stage(spark: SparkSession, root: str) -> str:
+    """Exports made from the tables as they are now; those of earlier contents stay apart."""
+    return f"{TRAINING_CSV}/{fingerprint(spark, [table_path(root, t) for t in (FEED_RESPONSES, EVENT_LIST)])}"
 
 
 def read_training_csv(spark: SparkSession, root: str, path: str) -> DataFrame:
@@ -276,11 +281,11 @@ def split_saved_dataset(saved: DataFrame, holdout: int = HOLDOUT_EVENTS) -> Data
 
 
 def saved_dataset_split(spark: SparkSession, root: str) -> DataFrame:
-    """Training and validation sets of the newest CSV export, made first if there is none.
+    """Training and validation sets of the newest CSV export of these tables, made first if there is none.
 
     Each set is written as a folder of its own.
     """
-    run = latest_run(spark, root, TRAINING_CSV, ["table"])
+    run = latest_run(spark, root, _csv_stage(spark, root), ["table"])
     saved = read_training_csv(spark, root, f"{run}/table") if run else training_csv_export(spark, root)
     return write_stage(split_saved_dataset(saved), spark, root, "saved_split", ("split",))
 

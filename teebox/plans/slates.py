@@ -216,6 +216,14 @@ def event_of(source_file: F.Column) -> tuple[F.Column, F.Column, F.Column]:
     return folder.alias("folder"), date.alias("folder_date"), F.substring(folder, 12, 1 << 20).alias("folder_event")
 
 
+def family_of(file_name: F.Column) -> F.Column:
+    """What a slate file holds, by its name."""
+    family = F.lit("other")
+    for name, pattern, prefix in reversed(FAMILIES):
+        family = F.when(file_name.startswith(pattern) if prefix else (file_name == pattern), F.lit(name)).otherwise(family)
+    return family
+
+
 def slate_file_events_from(tables: dict[str, DataFrame]) -> DataFrame:
     files = None
     for name in SLATE_TABLES:
@@ -223,16 +231,11 @@ def slate_file_events_from(tables: dict[str, DataFrame]) -> DataFrame:
         files = part if files is None else files.unionByName(part)
     counted = files.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
     name = file_name_of(F.col("source_file"))
-    family = None
-    for fam, pattern, prefix in FAMILIES:
-        cond = name.startswith(pattern) if prefix else (name == pattern)
-        family = F.when(cond, F.lit(fam)) if family is None else family.when(cond, F.lit(fam))
-    family = family.otherwise(F.lit("other"))
     return counted.select(
         "source_file",
         *event_of(F.col("source_file")),
         name.alias("file_name"),
-        family.alias("family"),
+        family_of(name).alias("family"),
         "rows",
     )
 

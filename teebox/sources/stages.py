@@ -122,6 +122,20 @@ def newest_complete(spark: SparkSession, folder: str, tables: Sequence[str]) ->
     return max(complete, key=lambda run: run.getName()).toString() if complete else None
 
 
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A short text that changes when a file under ``paths`` is added, removed or rewritten."""
+    seen = hashlib.sha1()
+    for path in paths:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(folder, True)
+        found = []
+        while files.hasNext():
+            file = files.next()
+            found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+        seen.update(repr(sorted(found)).encode())
+    return seen.hexdigest()[:12]
+
+
 def read_saved(spark: SparkSession, path: str, schema: StructType, source: str = "parquet") -> DataFrame:
     """A table of a run, with its columns in the order of ``schema``."""
     # With the schema given, partition columns keep their type instead of being guessed from folder names.
