@@ -9,13 +9,16 @@ codegen's field limit, so only the final aggregation and joins see them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from teebox.operators.merge import outer_merge
 from teebox.operators.ordering import ordinal
-from teebox.operators.prune import fill_counts, prune_decisions, prune_sparse
+from teebox.operators.prune import fill_counts, fill_flags, prune_decisions
 from teebox.operators.widen import widen
 from teebox.plans.catalog import BOOKS, EVENT_CATALOG_SQL as CATALOG_SQL, MARKETS, SITES, event_catalog_from
 from teebox.plans.feeds import DFS_LONG_SQL, dfs_long_from, odds_long_from, predictions_long_from
@@ -115,6 +118,68 @@ def predictions_outer_join_from(
     return outer_merge(odds_dfs_outer_join_from(odds_long, dfs_long), preds, KEYS, coalesce=True)
 
 
+# ---------------------------------------------------------------- the pruned table
+
+def players_from(odds_long: DataFrame, dfs_long: DataFrame, preds_long: DataFrame) -> DataFrame:
+    """One row per player and event of any feed, with the event's name as the merged table has it."""
+    longs = {"odds": odds_long, "dfs": dfs_long, "preds": preds_long}
+    listed = reduce(DataFrame.union, [long.select(*KEYS, *[F.lit(f == feed).alias(f) for f in longs]) for feed, long in longs.items()])
+    players = listed.groupBy(*KEYS).agg(*[F.max(f).alias(f) for f in longs])
+    for feed, long in longs.items():
+        # The distinct names of an event are few, so only these are compared.
+        names = long.select(*EVENT, "event_name").distinct().groupBy(*EVENT).agg(F.min("event_name").alias(f"{feed}_name"))
+        players = players.join(names, list(EVENT), "left")
+    return players.select(*KEYS, F.coalesce(*[F.when(F.col(f), F.col(f"{f}_name")) for f in longs]).alias("event_name"))
+
+
+def feature_fill_counts(players: DataFrame, odds_long: DataFrame, dfs_long: DataFrame, preds_long: DataFrame) -> DataFrame:
+    """``fill_counts`` of the merged table, counted in the long tables before anything is widened."""
+    present = lambda df, c: F.sum(fill_flags(df, c))
+    name = lambda *parts: F.concat_ws("_", *parts)
+
+    def cells(long: DataFrame, by: list[str], measures: dict[str, str]) -> DataFrame:
+        counted = long.groupBy(*by).agg(*[present(long, m).alias(f"n_{m}") for m in measures])
+        pairs = [F.struct(name(*by, F.lit(suffix)).alias("column"), F.col(f"n_{m}").alias("non_null")) for m, suffix in measures.items()]
+        return counted.select(F.inline(F.array(*pairs)))
+
+    plain = lambda df, columns: df.agg(*[present(df, c).alias(c) for c in columns]).select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("non_null")) for c in columns])))
+    # The same order as in the merged table; a cell without a row has no value.
+    columns = [*KEYS, "event_name", *ODDS_COLUMNS, *DFS_COLUMNS, *PREDICTION_COLUMNS]
+    every = players.agg(F.count("*").alias("rows")).select("rows", F.posexplode(F.array(*map(F.lit, columns))).alias("at", "column"))
+    found = (plain(players, [*KEYS, "event_name"]).union(plain(preds_long, PREDICTION_COLUMNS))
+             .union(cells(odds_long, ["book", "market"], {m: m for m in ODDS_MEASURES})).union(cells(dfs_long, ["site"], _DFS_SUFFIX)))
+    return every.join(found, "column", "left").select("column", F.coalesce("non_null", F.lit(0)).alias("non_null"), "rows")
+
+
+def pruned_features_from(odds_long: DataFrame, dfs_long: DataFrame, preds_long: DataFrame, ordered: bool = False) -> DataFrame:
+    """The merged table without its sparse columns.  These are found first and never widened.
+
+    With ``ordered``, each event's 0-based ``order`` comes last.
+    """
+    longs = (odds_long, dfs_long, preds_long)
+    players = run_table(players_from(*longs), "players")
+    kept = {r["column"] for r in prune_decisions(feature_fill_counts(players, *longs)).where("kept").collect()}
+
+    def wide(long: DataFrame, by: list[str], cells: Sequence[tuple[str, ...]], measures: dict[str, str]) -> DataFrame:
+        name = lambda cell, m: "_".join((*cell, measures[m]))
+        used = [c for c in cells if any(name(c, m) in kept for m in measures)]
+        if not used:
+            return long.select(*KEYS).limit(0)
+        table = widen(long, KEYS, by, used, list(measures), name)
+        return table.select(*KEYS, *[c for c in table.columns if c in kept and c not in KEYS])
+
+    merged = players
+    for table in (wide(odds_long, ["book", "market"], ODDS_CELLS, {m: m for m in ODDS_MEASURES}),
+                  wide(dfs_long, ["site"], [(site,) for site in SITES], _DFS_SUFFIX),
+                  preds_long.select(*KEYS, *PREDICTION_COLUMNS)):
+        merged = merged.join(table, list(KEYS), "left")
+    columns = [c for c in merged.columns if c in kept]
+    if ordered:
+        return merged.join(event_ordinal_from(players), list(EVENT), "left").select(*columns, "order")
+    return merged.select(*columns)
+
+
 def _long_plans(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     responses = read_table(spark, root, FEED_RESPONSES)
     catalog = event_catalog_from(read_table(spark, root, EVENT_LIST))
@@ -207,25 +272,19 @@ def sparse_column_prune(spark: SparkSession, root: str) -> DataFrame:
     return prune_decisions(fill_counts(unpruned_features(spark, root)))
 
 
-def _feature_table(spark: SparkSession, root: str, unpruned: DataFrame) -> DataFrame:
-    # The unpruned table is staged first: pruning needs one pass to count and
-    # one to select, and the stage keeps the second from re-parsing payloads.
-    staged = write_stage(unpruned, spark, root, "features_unpruned", ("year",))
-    return write_stage(prune_sparse(staged), spark, root, "feature_table", ("year",))
-
-
 def feature_table(spark: SparkSession, root: str) -> DataFrame:
     """Ingest, validate, widen, join twice, prune sparse columns and write the table."""
-    return _feature_table(spark, root, unpruned_features(spark, root))
+    return write_stage(pruned_features_from(*feature_inputs(spark, root)), spark, root, "feature_table", ("year",))
 
 
 def feature_keys(spark: SparkSession, root: str) -> DataFrame:
     """Write and return the (dg_id, event_id, year) keys of the feature table.
 
     Ordering and splitting read the keys several times; staging them once
-    keeps each read from re-running the feed parsing and merges.
+    keeps each read from re-running the feed parsing.
     """
-    return write_stage(unpruned_features(spark, root).select(*KEYS), spark, root, "feature_keys", ("year",))
+    players = reduce(DataFrame.union, [long.select(*KEYS) for long in feature_inputs(spark, root)]).distinct()
+    return write_stage(players, spark, root, "feature_keys", ("year",))
 
 
 def event_ordinal(spark: SparkSession, root: str) -> DataFrame:
@@ -237,15 +296,10 @@ def training_rows(spark: SparkSession, root: str) -> DataFrame:
     return write_stage(training_rows_from(feature_keys(spark, root)), spark, root, "training_rows", ("split",))
 
 
-def _with_order(features: DataFrame) -> DataFrame:
-    order = event_ordinal_from(features)
-    return features.join(order, list(EVENT), "left").select(*features.columns, "order")
-
-
 def training_dataset(spark: SparkSession, root: str) -> DataFrame:
     """The flagship: pruned feature table plus each event's 0-based order, written."""
-    features = feature_table(spark, root)
-    return write_stage(_with_order(features), spark, root, "training_dataset", ("year",))
+    dataset = pruned_features_from(*feature_inputs(spark, root), ordered=True)
+    return write_stage(dataset, spark, root, "training_dataset", ("year",))
 
 
 def training_csv_export(spark: SparkSession, root: str) -> DataFrame:
@@ -309,7 +363,7 @@ def stage_reuse_run(spark: SparkSession, root: str) -> DataFrame:
     run = latest_run(spark, root, LONG_TABLES, list(plans))
     longs = ([read_saved(spark, f"{run}/{name}", df.schema) for name, df in plans.items()] if run
              else feature_inputs(spark, root))
-    return _feature_table(spark, root, predictions_outer_join_from(*longs))
+    return write_stage(pruned_features_from(*longs), spark, root, "feature_table", ("year",))
 
 
 def feed_coverage(spark: SparkSession, root: str) -> DataFrame:

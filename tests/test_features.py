@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from teebox.plans.catalog import event_catalog_from
 from teebox.plans.feeds import dfs_long_from, odds_long_from, predictions_long_from
+from teebox.operators.prune import fill_counts, prune_sparse
 from teebox.plans.features import (DFS_COLUMNS, ODDS_COLUMNS, chrono_split_from, chronological_order_from,
-                                   dfs_wide_from, event_ordinal_from, holdout_split, odds_wide_from,
-                                   predictions_outer_join_from, training_rows_from)
+                                   dfs_wide_from, event_ordinal_from, feature_fill_counts, feature_inputs, holdout_split,
+                                   odds_wide_from, players_from, predictions_outer_join_from, pruned_features_from,
+                                   training_rows_from)
 
 
 def _inputs(spark):
@@ -56,6 +58,24 @@ def test_every_row_is_stamped_and_keys_are_union(spark):
     assert full.columns.count("event_name") == 1
 
 
+def test_sparse_columns_are_found_first_and_never_widened(spark):
+    longs = _inputs(spark)
+    unpruned = predictions_outer_join_from(*longs)
+    assert sorted_rows(feature_fill_counts(players_from(*longs), *longs)) == sorted_rows(fill_counts(unpruned))
+    pruned, expected = pruned_features_from(*longs), prune_sparse(unpruned)
+    assert pruned.columns == expected.columns and 4 < len(pruned.columns) < 30
+    assert sorted(map(str, pruned.collect())) == sorted(map(str, expected.collect()))
+    plan = pruned._jdf.queryExecution().optimizedPlan().toString()
+    assert "bet365_top_5_open_odds" in plan and "bet365_win_open_odds" not in plan
+
+
+def test_landed_tables_give_the_same_pruned_features(spark, sf_small):
+    longs = feature_inputs(spark, sf_small)
+    pruned, expected = pruned_features_from(*longs), prune_sparse(predictions_outer_join_from(*longs))
+    assert pruned.columns == expected.columns
+    assert pruned.exceptAll(expected).isEmpty() and expected.exceptAll(pruned).isEmpty()
+
+
 def test_event_ordinal_and_holdout(spark):
     features = spark.createDataFrame(
         [(1, e, y) for e, y in [(5, 2023), (2, 2024), (9, 2023), (1, 2025), (3, 2024)]] + [(2, 5, 2023)],
