@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from teebox.functions.names import first_last
 from teebox.plans.catalog import archived_filter, event_catalog_from
 from teebox.plans.features import CHRONOLOGICAL_ORDER_SQL, chronological_order_from
-from teebox.plans.feeds import DFS_LONG_SQL, dfs_long_from, odds_long_from, predictions_long_from
-from teebox.sources.payloads import explode_records, read_responses
+from teebox.plans.feeds import DFS_LONG_SQL, dfs_long_from, odds_long_from
+from teebox.sources.payloads import explode_records, latest_records, read_responses
 from teebox.sources.tables import EVENT_LIST, FEED_RESPONSES, read_table
 
 EVENT = ("event_id", "year")
@@ -68,25 +68,16 @@ def salary_trend_from(dfs_long: DataFrame, chrono: DataFrame) -> DataFrame:
         "change", F.col("salary") - F.col("prev_salary"))
 
 
-def player_registry_from(
-    odds_long: DataFrame, dfs_long: DataFrame, preds_long: DataFrame, responses: DataFrame
-) -> DataFrame:
-    """One row per player id seen in any feed, with display name, spellings and event span."""
-    appearances = (
-        odds_long.select("dg_id", *EVENT)
-        .unionByName(dfs_long.select("dg_id", *EVENT))
-        .unionByName(preds_long.select("dg_id", *EVENT))
-    )
+def player_registry_from(odds_long: DataFrame, named: DataFrame) -> DataFrame:
+    """One row per player id seen in any feed, with display name, spellings and event span.
+
+    ``named`` has the rows of the feeds that name players, with each response's ``fetched_at``.
+    """
+    appearances = odds_long.select("dg_id", *EVENT).unionByName(named.select("dg_id", *EVENT))
     span = appearances.groupBy("dg_id").agg(
         F.count_distinct(*EVENT).alias("events"), F.min("year").alias("first_year"),
         F.max("year").alias("last_year"))
-    fetched = responses.select("response_id", "fetched_at")
-    named = (
-        dfs_long.select("dg_id", "player_name", "response_id")
-        .unionByName(preds_long.select("dg_id", "player_name", "response_id"))
-        .where(F.col("player_name").isNotNull())
-        .join(fetched, "response_id", "inner")
-    )
+    named = named.where(F.col("player_name").isNotNull())
     names = named.groupBy("dg_id").agg(
         F.max_by("player_name", F.struct("fetched_at", "response_id")).alias("_latest"),
         F.count_distinct("player_name").alias("variants"),
@@ -137,8 +128,11 @@ def salary_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def player_registry(spark: SparkSession, root: str) -> DataFrame:
     responses, catalog = _inputs(spark, root)
-    return player_registry_from(odds_long_from(responses), dfs_long_from(responses),
-                                predictions_long_from(responses, catalog), responses)
+    keep = [*EVENT, "response_id", "fetched_at"]
+    rows = {feed: explode_records(latest_records(read_responses(responses, feed), feed), keep).select(*keep, "dg_id", "player_name")
+            for feed in ("dfs", "preds")}
+    listed = rows["preds"].join(archived_filter(catalog).select(*EVENT), list(EVENT), "left_semi")
+    return player_registry_from(odds_long_from(responses), rows["dfs"].unionByName(listed))
 
 
 def prediction_drift(spark: SparkSession, root: str) -> DataFrame:
