@@ -9,8 +9,9 @@ Nothing lists all pairs of a group.  Documents with equal sets count once.
 Each document is indexed only under its rarest retained values, as many as a
 similar pair must share one of, so a passage that many unlike documents quote
 brings none together.  Each inverted list is first compared with one of its
-documents only.  Pairs are listed just between the groups that this leaves
-apart, with wider sketches, and only where enough values remain to be shared.
+documents only.  Documents that this leaves apart are then compared by their
+full sets: all pairs at rare shingles, but at frequent ones, such as those of a
+common template, only with one document for each set of frequent shingles.
 """
 
 from __future__ import annotations
@@ -32,10 +33,8 @@ SHINGLE = 5
 PERCENT = 75
 #: Retained values of a sketch, and how many of them two similar sets share but for a chance of one in five million.
 SKETCH, SHARED = 32, 11
-#: The same for the sketches of documents that the first comparison leaves apart.
-WIDE_SKETCH, WIDE_SHARED = 256, 155
-#: Standard deviations from the expected number of shared values that leave the same chance.
-DEVIATIONS = 5.2
+#: A shingle of more documents than this is frequent; pairs aren't listed there.
+FEW = 32
 #: Estimates from 32 values have a standard deviation of 0.08 for a pair at the limit, so such a pair is six of them above this.
 LEAST_ESTIMATE = 0.3
 BROADCAST_ROWS = 2_000_000
@@ -61,8 +60,8 @@ def shingle_hashes(text: str | None) -> np.ndarray:
     return np.unique(mixed)
 
 
-def _sketch(text: str, width: int) -> Column:
-    """``n_shingles``, ``set_id`` (equal for equal sets) and the ``width`` smallest hashes of a text column."""
+def _sketch(text: str, width: int | None) -> Column:
+    """``n_shingles``, ``set_id`` (equal for equal sets) and the ``width`` smallest hashes (None: all) of a text column."""
     @F.arrow_udf(from_arrow_type(_SET))
     def sketch(texts: pa.Array) -> pa.Array:
         found = []
@@ -91,20 +90,17 @@ def _similar_udf(left: pa.Array, right: pa.Array) -> pa.Array:
 
 
 def rare_values(sets: DataFrame, width: int, shared: int) -> DataFrame:
-    """``value, before, id, n, rest``: every set under the rarest values of its sketch, without those that no other set has.
+    """``value, id, n``: every set under the rarest values of its sketch, without those that no other set has.
 
-    ``rest`` counts the sketch's values from this one on, rarest first, and
-    ``before`` is the value ahead of it.  A set isn't indexed under values with
-    fewer left than a similar pair shares.
+    A set isn't indexed under values with fewer left, rarest first, than a similar pair shares.
     """
     values = sets.select("id", "n", F.explode("sketch").alias("value"))
     common = run_table(values.groupBy("value").agg(F.count("*").alias("often")).where("often > 1"), "common")
     per_set = values.join(common, "value").groupBy("id", "n").agg(F.array_sort(F.collect_list(F.struct("often", "value"))).alias("v"))
-    listed = per_set.select("id", "n", F.size("v").alias("size"), F.posexplode(
-        F.transform("v", lambda x, i: F.struct(x.value.alias("value"), F.get(F.col("v.value"), i - 1).alias("before")))).alias("at", "v"))
+    listed = per_set.select("id", "n", F.size("v").alias("size"), F.posexplode("v.value").alias("at", "value"))
     # A similar set can be larger by a third; only if that fits a sketch too do both sketches hold all that is shared.
     least = F.when(F.col("n") <= width * PERCENT / 100, F.col("n") * PERCENT / 100).otherwise(shared)
-    return listed.select("v.value", "v.before", "id", "n", (F.col("size") - F.col("at")).alias("rest")).where(F.col("rest") >= least)
+    return listed.where(F.col("size") - F.col("at") >= least).select("value", "id", "n")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
@@ -127,21 +123,33 @@ def _close(a: str, b: str) -> Column:
 
 
 def pairs_across(groups: DataFrame, documents: DataFrame) -> DataFrame:
-    """``a, b``: pairs of documents ``id`` in different groups ``component`` that may still be similar."""
+    """``a, b``: pairs of documents ``id`` that link all similar ones in different groups ``component``.
+
+    With shingles in order of rarity, two similar sets first meet within the prefix of
+    either.  If they meet at a rare shingle, the pair is listed.  If not, they share
+    frequent shingles only, and each is at least as similar to the smallest set with the
+    other's frequent shingles.  So it is compared with that one, which is linked likewise.
+    """
     few = F.broadcast(groups) if groups.count() <= BROADCAST_ROWS else groups
-    rows = documents.select(F.col("doc_id").alias("id"), "text").join(few, "id", "left_semi").select("id", _sketch("text", WIDE_SKETCH).alias("s"))
-    sets = run_table(rows.select("id", F.col("s.n_shingles").alias("n"), "s.sketch"), "wide")
-    index = run_table(rare_values(sets, WIDE_SKETCH, WIDE_SHARED).join(groups, "id"), "wide-index")
-    one, other = (index.select("value", *(F.col(c).alias(f"{c}_{side}") for c in ("before", "id", "n", "rest", "component"))) for side in "ab")
-    # Of the larger set, at least this share is in the other one if they are similar.  Its sketch is a random part of it.
-    larger = F.greatest("n_a", "n_b")
-    part = (F.col("n_a") + F.col("n_b")) * PERCENT / (100 + PERCENT) / larger
-    must_share = F.when(larger <= WIDE_SKETCH, (F.col("n_a") + F.col("n_b")) * PERCENT / (100 + PERCENT)).otherwise(
-        WIDE_SKETCH * part - DEVIATIONS * F.sqrt(WIDE_SKETCH * part * F.greatest(1 - part, F.lit(0.0))) - 1)
+    rows = documents.select(F.col("doc_id").alias("id"), "text").join(few, "id", "left_semi").select("id", _sketch("text", None).alias("s"))
+    values = run_table(rows.select("id", F.col("s.n_shingles").alias("n"), F.explode("s.sketch").alias("value")), "shingles")
+    often = run_table(values.groupBy("value").agg(F.count("*").alias("often")).where("often > 1"), "often")
+    shared = values.join(often, "value").groupBy("id", "n").agg(F.array_sort(F.collect_list(F.struct("often", "value"))).alias("v"))
+    common = F.transform(F.filter("v", lambda x: x.often > FEW), lambda x: x.value)
+    # Shingles that no other set has come first in the order.
+    prefix = F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1 - (F.col("n") - F.size("v"))
+    listed = F.transform(F.slice("v", 1, F.greatest(prefix, F.lit(0)).cast("int")), lambda x, i: F.struct(x.often.alias("often"), x.value.alias("value"), F.get(F.col("v.value"), i - 1).alias("before")))
+    sets = shared.join(groups.distinct(), "id").select("id", "n", "component", F.struct(F.xxhash64(common), F.xxhash64(common, F.lit(1))).alias("common"), listed.alias("v"))
+    sets = run_table(sets, "prefixes")
+    smallest = run_table(sets.groupBy("common").agg(F.min(F.struct("n", "id")).alias("s")).select("s.id").distinct(), "smallest")
+
+    one, other = (sets.select("id", "n", "component", F.inline("v")).select("value", "often", *(F.col(c).alias(f"{c}_{side}") for c in ("before", "id", "n", "component"))) for side in "ab")
     # Where both sets have the same value before this one, they have met there.
-    may_share = (F.least("rest_a", "rest_b") >= must_share) & F.coalesce(F.col("before_a") != F.col("before_b"), F.lit(True))
-    rule = (one["value"] == other["value"]) & (F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b")) & _close("n_a", "n_b") & may_share
-    return one.join(other, rule).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+    first = F.coalesce(F.col("before_a") != F.col("before_b"), F.lit(True))
+    apart = (F.col("component_a") != F.col("component_b")) & _close("n_a", "n_b") & first
+    rare = one.where(F.col("often") <= FEW).join(other.drop("often"), "value").where(apart & (F.col("id_a") < F.col("id_b")))
+    frequent = one.where(F.col("often") > FEW).join(run_table(other.drop("often").join(smallest.toDF("id_b"), "id_b"), "stand-ins"), "value").where(apart)
+    return rare.select("id_a", "id_b").union(frequent.select("id_a", "id_b")).select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
 
 
 def link_sets(sets: DataFrame, documents: DataFrame) -> DataFrame:

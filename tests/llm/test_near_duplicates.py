@@ -56,6 +56,19 @@ def test_pairs_on_both_sides_of_a_sketch_width_are_linked(spark, words, added):
     assert {(r.a, r.b) for r in near.pairs_across(apart, docs).collect()} == {(i, i + 1) for i in range(0, 80, 2)}
 
 
+def test_a_common_template_doesnt_list_all_pairs(spark):
+    """300 shared words and 60 of each document's own: just below the limit.  A few documents share more."""
+    template = " ".join(f"t{k}" for k in range(300))
+    own = lambda i: " ".join(f"o{i}x{k}" for k in range(60))
+    rows = [(i, f"{template} {own(i)}") for i in range(300)] + [(300 + i, f"{template} {own(i)} end") for i in range(0, 20)]
+    rows += [(400 + i, f"{template[: 4 * 250]} {own(900 + i)}") for i in range(40)] + [(500, template)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    pairs = near.pairs_across(docs.selectExpr("doc_id as id", "doc_id as component"), docs)
+    assert pairs.count() < 4 * len(rows)
+    got = {r.doc_id: tuple(r)[1:] for r in near.find_near_duplicates(docs).collect()}
+    assert got == groups_by_definition(rows)
+
+
 def test_odd_rows(spark):
     long = " ".join(map(str, range(50_000)))
     rows = [(None, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f"), (9, long), (8, long + " end")]
