@@ -95,6 +95,28 @@ zlib | zlib | zlib(?: libpng)? license | zlib | opensource org licenses? zlib
 zpl-2.1 | zope | zope public license(?: version| v)?(?: 2(?: [01])?)? | zpl 2 [01] | opensource org licenses? zpl 2 0
 """
 
+#: label | text that must occur | short names and opening words of license texts
+WORDINGS = r"""
+mit | permission is hereby | permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files
+bsd | redistribution and use | redistribution and use in source and binary forms with or without modification are permitted
+isc | permission to use copy | permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted
+mit | mit licence | mit licence
+bsd | bsd | bsd (?:style )?licen[cs]e
+apache-2.0 | apache | apache ?(?:version |v)?2(?: 0)?(?: licen[cs]e)?
+gpl-2.0 | gpl | (?:gnu )?gpl ?(?:version |v)?2(?: 0)?
+gpl-3.0 | gpl | (?:gnu )?gpl ?(?:version |v)?3(?: 0)?
+lgpl-2.1 | lgpl | (?:gnu )?lgpl ?(?:version |v)?2(?: [01])?
+lgpl-3.0 | lgpl | (?:gnu )?lgpl ?(?:version |v)?3(?: 0)?
+agpl-3.0 | agpl | (?:gnu )?agpl ?(?:version |v)?3(?: 0)?
+cc-by-3.0 | cc by 3 | cc by 3 0
+cc-by-4.0 | cc by 4 | cc by 4 0
+cc-by-nc | cc by nc | cc by nc(?: [1-4] \d)?
+cc-by-nc-nd | cc by nc nd | cc by nc nd(?: [1-4] \d)?
+cc-by-nc-sa | cc by nc sa | cc by nc sa(?: [1-4] \d)?
+cc-by-nd | cc by nd | cc by nd(?: [1-4] \d)?
+cc-by-sa | cc by sa | cc by sa(?: [1-4] \d)?
+"""
+
 #: How each kind of rule frames a license's pattern, strongest first, with the confidence of a detection.
 NOTICE = r"(?:licen[cs]ed|released|distributed|available|provided|covered|published|governed) (?:under|by) (?:the )?(?:terms of )?(?:the )?"
 KINDS = ((r"spdx license identifier (?:{tag})", 1.0), (NOTICE + r"(?:{name})", 0.95), (r"(?:{url})", 0.9), (r"(?:{name})", 0.7))
@@ -119,6 +141,9 @@ def build_rules() -> list[Rule]:
             gate = ("spdx", keyword, url.split(" ")[0], keyword)[priority]
             pattern = frame.format(name=name, tag=tag, url=url) if "{" in frame else frame
             rules.append(Rule(label, gate.encode(), re.compile(rf"(?<= ){pattern}(?= )".encode()), priority, score))
+        if "{name}" in frame:
+            for label, gate, name in ([field.strip() for field in line.split(" | ")] for line in WORDINGS.strip().splitlines()):
+                rules.append(Rule(label, gate.encode(), re.compile(rf"(?<= ){frame.format(name=name)}(?= )".encode()), priority, score))
     return rules
 
 

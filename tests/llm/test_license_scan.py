@@ -34,6 +34,11 @@ def test_phrases_match_a_word_by_word_search():
     ("http://creativecommons.org/licenses/by-nc-sa/4.0/", ["cc-by-nc-sa"]),
     ("Under the Expat License", ["mit"]),
     ("See the X11 license", ["mit"]),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", ["mit"]),
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that", ["bsd"]),
+    ("licensed under GPLv3", ["gpl-3.0"]), ("Licensed under Apache 2.0.", ["apache-2.0"]), ("GNU GPL v3", ["gpl-3.0"]),
+    ("Released under the BSD license", ["bsd"]), ("the new BSD license", ["bsd-3-clause"]), ("MIT licence", ["mit"]), ("CC BY-SA 4.0", ["cc-by-sa"]),
+    ("CC-BY-NC-SA", ["cc-by-nc-sa"]), ("LGPL v2.1 or GPL-2", ["lgpl-2.1", "gpl-2.0"]), ("gpl 35 apache 29", []),
     ("This text has no license at all.", []),
 ])
 def test_signatures_and_suppression(text, labels):
