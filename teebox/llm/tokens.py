@@ -1,8 +1,9 @@
 """Token ids of whole texts, from a byte-level BPE vocabulary file.
 
 The ids are those of the ``tokenizers`` library for the same file.  The merges
-run in ``tiktoken``, which is several times faster on one core.  A string that
-spells an added token gets that token's id.
+run in ``tiktoken``, which is several times faster on one core, but gives up on
+texts with about a million white-space characters in a row; these go to
+``tokenizers``.  A string that spells an added token gets that token's id.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
@@ -45,6 +47,15 @@ def encoding(contents: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def _slower(contents: bytes) -> Tokenizer:
+    return Tokenizer.from_buffer(contents)
+
+
 def token_ids(contents: bytes, text: str | None) -> np.ndarray:
     """The ids of ``text`` (null: empty) and the end id, as little-endian unsigned 32-bit numbers."""
-    return np.array([*encoding(contents).encode(text or "", allowed_special="all"), END_ID], "<u4")
+    try:
+        ids = encoding(contents).encode(text or "", allowed_special="all")
+    except ValueError:  # its pattern has run out of stack
+        ids = _slower(contents).encode(text or "", add_special_tokens=False).ids
+    return np.array([*ids, END_ID], "<u4")

@@ -13,7 +13,7 @@ from teebox.llm import packed_ids, tokens
 from tokenizers import Tokenizer
 
 # Made-up texts with odd white space, scripts and lengths.
-TEXTS = [None, "", "  two  spaces\n\n\ttab ", "don't 12 ½² é 漢字 \U0001f600", "<|endoftext|> spelled out", "in<|endoftext|>  the middle", "word " * 3000, "x" * 5000]
+TEXTS = [None, "", "  two  spaces\n\n\ttab ", "don't 12 ½² é 漢字 \U0001f600", "<|endoftext|> spelled out", "in<|endoftext|>  the middle", "word " * 3000, "x" * 5000, f"a{' ' * 2_000_000}b"]
 
 
 @pytest.fixture(scope="module")
