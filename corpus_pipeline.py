@@ -22,9 +22,11 @@ def reject_junk(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without lines that an earlier one has; those of which no word is left go."""
+    """Documents without lines that an earlier one has; those left with fewer words than the quality rules ask for go."""
     cleaned = line_templates.drop_repeated_lines(docs)
-    emptied = (F.col("n_dropped") > 0) & ~F.rlike("text", F.lit(r"[^\x20\x09-\x0D]"))
+    space = r"\x20\x09-\x0D"
+    enough = rf"^[{space}]*+(?:[^{space}]++[{space}]++){{{quality_rules.MIN_WORDS - 1}}}[^{space}]"
+    emptied = (F.col("n_dropped") > 0) & ~F.rlike("text", F.lit(enough))
     cleaned = cleaned.where(~F.coalesce(emptied, F.lit(False)))
     return cleaned.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
