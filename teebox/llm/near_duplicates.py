@@ -64,11 +64,15 @@ def _sketch(text: str, width: int | None) -> Column:
     """``n_shingles``, ``set_id`` (equal for equal sets) and the ``width`` smallest hashes (None: all) of a text column."""
     @F.arrow_udf(from_arrow_type(_SET))
     def sketch(texts: pa.Array) -> pa.Array:
-        found = []
+        sizes, ids, kept = [], [], [np.empty(0, np.uint64)]
         for value in texts:
             hashes = shingle_hashes(value.as_py())
-            found.append({"n_shingles": len(hashes), "set_id": xxhash.xxh3_128_digest(hashes.tobytes()), "sketch": hashes[:width].view(np.int64)})
-        return pa.array(found, _SET)
+            sizes.append(len(hashes))
+            ids.append(xxhash.xxh3_128_digest(hashes.tobytes()))
+            kept.append(hashes[:width].copy())
+        ends = pa.array(np.cumsum([len(k) for k in kept]), pa.int32())
+        sketches = pa.ListArray.from_arrays(ends, np.concatenate(kept).view(np.int64))
+        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()), sketches], fields=list(_SET))
 
     return sketch(text)
 
@@ -132,7 +136,8 @@ def pairs_across(groups: DataFrame, documents: DataFrame) -> DataFrame:
     """
     few = F.broadcast(groups) if groups.count() <= BROADCAST_ROWS else groups
     rows = documents.select(F.col("doc_id").alias("id"), "text").join(few, "id", "left_semi").select("id", _sketch("text", None).alias("s"))
-    values = run_table(rows.select("id", F.col("s.n_shingles").alias("n"), F.explode("s.sketch").alias("value")), "shingles")
+    # A plain explode would filter on its input, and so sketch all documents before the others are dropped.
+    values = run_table(rows.select("id", F.col("s.n_shingles").alias("n"), F.explode_outer("s.sketch").alias("value")), "shingles")
     often = run_table(values.groupBy("value").agg(F.count("*").alias("often")).where("often > 1"), "often")
     shared = values.join(often, "value").groupBy("id", "n").agg(F.array_sort(F.collect_list(F.struct("often", "value"))).alias("v"))
     common = F.transform(F.filter("v", lambda x: x.often > FEW), lambda x: x.value)
