@@ -143,15 +143,17 @@ def pairs_across(groups: DataFrame, documents: DataFrame) -> DataFrame:
     common = F.transform(F.filter("v", lambda x: x.often > FEW), lambda x: x.value)
     # Shingles that no other set has come first in the order.
     prefix = F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1 - (F.col("n") - F.size("v"))
-    listed = F.transform(F.slice("v", 1, F.greatest(prefix, F.lit(0)).cast("int")), lambda x, i: F.struct(x.often.alias("often"), x.value.alias("value"), F.get(F.col("v.value"), i - 1).alias("before")))
+    listed = F.transform(F.slice("v", 1, F.greatest(prefix, F.lit(0)).cast("int")), lambda x, i: F.struct(x.often.alias("often"), x.value.alias("value"), F.get(F.col("v.value"), i - 1).alias("before"), (F.size("v") - i).alias("rest")))
     sets = shared.join(groups.distinct(), "id").select("id", "n", "component", F.struct(F.xxhash64(common), F.xxhash64(common, F.lit(1))).alias("common"), listed.alias("v"))
     sets = run_table(sets, "prefixes")
     smallest = run_table(sets.groupBy("common").agg(F.min(F.struct("n", "id")).alias("s")).select("s.id").distinct(), "smallest")
 
-    one, other = (sets.select("id", "n", "component", F.inline("v")).select("value", "often", *(F.col(c).alias(f"{c}_{side}") for c in ("before", "id", "n", "component"))) for side in "ab")
+    one, other = (sets.select("id", "n", "component", F.inline("v")).select("value", "often", *(F.col(c).alias(f"{c}_{side}") for c in ("before", "rest", "id", "n", "component"))) for side in "ab")
+    # From where they first meet, either set must have enough shingles left for all that similar sets share.
+    enough = (100 + PERCENT) * F.least("rest_a", "rest_b") >= PERCENT * (F.col("n_a") + F.col("n_b"))
     # Where both sets have the same value before this one, they have met there.
     first = F.coalesce(F.col("before_a") != F.col("before_b"), F.lit(True))
-    apart = (F.col("component_a") != F.col("component_b")) & _close("n_a", "n_b") & first
+    apart = (F.col("component_a") != F.col("component_b")) & _close("n_a", "n_b") & enough & first
     rare = one.where(F.col("often") <= FEW).join(other.drop("often"), "value").where(apart & (F.col("id_a") < F.col("id_b")))
     frequent = one.where(F.col("often") > FEW).join(run_table(other.drop("often").join(smallest.toDF("id_b"), "id_b"), "stand-ins"), "value").where(apart)
     return rare.select("id_a", "id_b").union(frequent.select("id_a", "id_b")).select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()

@@ -64,7 +64,7 @@ def test_a_common_template_doesnt_list_all_pairs(spark):
     rows += [(400 + i, f"{template[: 4 * 250]} {own(900 + i)}") for i in range(40)] + [(500, template)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     pairs = near.pairs_across(docs.selectExpr("doc_id as id", "doc_id as component"), docs)
-    assert pairs.count() < 4 * len(rows)
+    assert pairs.count() < len(rows)
     got = {r.doc_id: tuple(r)[1:] for r in near.find_near_duplicates(docs).collect()}
     assert got == groups_by_definition(rows)
 
