@@ -1,16 +1,17 @@
 """Language-model scoring with a small log-bilinear network.
 
 All training documents are counted for exact word frequencies.  Every word
-that is frequent enough to learn from is a class of the network, and so are
-the end of a text and "any other word"; their number grows with the training
-text.  The two classes before a word predict its own by an inner product.
+with a large enough share of all tokens is a class of the network, and so is
+the end of a text.  All other words share a fixed number of classes by their
+hash, and the exact counts divide each of these.  What becomes of a word thus
+depends on its share and not on the size of the corpus, and the network has a
+bounded size.  The two classes before a word predict its own by an inner product.
 
 Classes are cut into groups of about equal frequency.  A score is the
 probability of the group times that of the class within it, so it is
 normalised over all classes at the cost of a few hundred.  Noise-contrastive
 estimation trains a copy in every partition of the training documents, and each
-class gets the mean of the copies that have seen it.  A word outside the
-classes also pays for its share among the other words.
+class gets the mean of the copies that have seen it.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +31,12 @@ from teebox.llm.labelled import fold
 from teebox.sources.stages import run_table
 from teebox.sources.tables import read_table
 
-#: The fewest classes of the network, and words whose counts tasks hold in memory; counts of all others are joined.
-CLASSES, HELD_WORDS = 400, 200_000
-#: Words that occur this often are classes.  In large inputs the count is this share of the root of all tokens, so tasks can hold the network.
-CLASS_COUNT, CLASS_SHARE = 50, 0.01
-#: Rows of the network that are averaged together.
-BLOCK = 512
+#: Words whose counts tasks hold in memory; counts of all others are joined.
+HELD_WORDS = 200_000
+#: Words with this share of all tokens are classes of their own, so there are at most 1 / CLASS_SHARE.
+CLASS_SHARE = 1e-5
+#: Classes that all other words share.
+SHARED = 64
 WIDTH, NOISE, BATCH, RATE = 8, 32, 2048, 0.1
 #: Where Adagrad's sums of squares begin: low enough for words that occur a few times in a partition.
 FIRST_SQUARE = 1e-4
@@ -49,8 +51,8 @@ def text_words(text: str | None) -> list[bytes]:
 class Vocabulary:
     """Ranks of the held words with their counts, and totals over all training tokens.
 
-    Classes are the ranks below ``classes``, then the end of a text, then any
-    other word.
+    Classes are the ranks below ``classes``, then the end of a text, then the
+    shared ones.  ``shared`` has the tokens and the distinct words of each of these.
     """
 
     ranks: dict[bytes, int]
@@ -59,29 +61,33 @@ class Vocabulary:
     ends: int
     tokens: int
     types: int
+    shared: np.ndarray
 
-    @property
-    def other(self) -> int:
-        return self.classes + 1
+    def __post_init__(self) -> None:
+        self.homes = np.fromiter(map(self.shared_class, self.ranks or [b""]), np.int64)
+        self.homes[: self.classes] = np.arange(self.classes)  # the most frequent words have their own
+
+    def shared_class(self, word: bytes) -> int:
+        return self.classes + 1 + crc32(word) % self.shared.shape[1]
 
     def class_counts(self) -> np.ndarray:
-        known = self.counts[: self.classes]
-        return np.r_[known, self.ends, self.tokens - self.ends - known.sum()] + 0.5
+        return np.r_[self.counts[: self.classes], self.ends, self.shared[0]] + 0.5
 
     def base_total(self) -> float:
         return self.tokens + 0.5 * (self.types + 1)
 
-    def other_total(self) -> float:
-        """The base total without the words and the end that are classes of their own."""
-        return self.tokens - self.ends - float(self.counts[: self.classes].sum()) + 0.5 * (max(self.types - self.classes - (self.ends > 0), 0) + 1)
-
-    def encode(self, words: list[bytes]) -> np.ndarray:
-        """The rank of each word; the number of held words where it isn't held."""
-        return np.fromiter(map(self.ranks.get, words, repeat(len(self.ranks))), np.int64, len(words))
+    def division(self) -> np.ndarray:
+        """For each class, the log10 of what its words' smoothed counts are divided by; 0 where it is one word."""
+        return np.r_[np.zeros(self.classes + 1), np.log10(self.shared[0] + 0.5 * (self.shared[1] + 1))]
 
-    def to_classes(self, ranks: np.ndarray) -> np.ndarray:
-        """Classes of a text's words and its end."""
-        return np.r_[np.where(ranks < self.classes, ranks, self.other), self.classes]
+    def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The rank of each word, or the number of held words where it isn't held, and the classes of the words and the end."""
+        ranks = np.fromiter(map(self.ranks.get, words, repeat(len(self.ranks))), np.int64, len(words))
+        classes = np.full(len(words) + 1, self.classes)
+        self.homes.take(ranks, out=classes[:-1], mode="clip")
+        loose = np.flatnonzero(ranks == len(self.ranks))
+        classes[loose] = [self.shared_class(words[i]) for i in loose]
+        return ranks, classes
 
 
 @dataclass
@@ -208,25 +214,31 @@ def learn_vocabulary(training: DataFrame) -> tuple[Vocabulary, DataFrame]:
     counts = run_table(counted, "counts")
     ends = training.count()
     types, tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    classes = max(CLASSES, counts.where(F.col("n") >= max(CLASS_COUNT, CLASS_SHARE * tokens**0.5)).count())
+    own = F.col("n") >= CLASS_SHARE * tokens
+    classes, shared = counts.where(own).count(), np.zeros((2, SHARED), np.int64)
+    for r in counts.where(~own).groupBy((F.crc32("word") % SHARED).alias("at")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
+        shared[:, r["at"]] = r.n, r.words
     # Through a table: collecting a sorted limit would send the driver as many rows from every task.
     held = run_table(counts.orderBy(F.desc("n"), "word").limit(max(HELD_WORDS, classes)), "held").collect()
     held.sort(key=lambda r: (-r.n, r.word))
     vocabulary = Vocabulary({bytes(r.word): i for i, r in enumerate(held)}, np.array([r.n for r in held], np.int64),
-                            min(classes, len(held)), ends, tokens + ends, types + (ends > 0))
+                            classes, ends, tokens + ends, types + (ends > 0), shared)
     return vocabulary, counts
 
 
 def train_model(training: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
-    """Copies trained on every partition of ``training``; each row is averaged by how often the copies have seen it."""
-    width = 3 * WIDTH + 1
+    """Copies trained on every partition of ``training``; each row is averaged by how often the copies have seen it.
+
+    Sums merge the copies as they arrive, so no task holds more than one network.
+    """
+    columns = [f"w{i}" for i in range(3 * WIDTH + 1)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def examples():
             held, size = [], 0
             for batch in batches:
                 for text in batch.column(0):
-                    held.append(vocabulary.to_classes(vocabulary.encode(text_words(text.as_py()))))
+                    held.append(vocabulary.encode(text_words(text.as_py()))[1])
                     size += len(held[-1])
                     if size >= BATCH:
                         yield from cut(held)
@@ -235,45 +247,29 @@ def train_model(training: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
                 yield from cut(held)
 
         def cut(held):
-            first, second, word = contexts(held, vocabulary.classes)
-            for at in range(0, len(word), BATCH):
-                yield first[at : at + BATCH], second[at : at + BATCH], word[at : at + BATCH]
+            found = contexts(held, vocabulary.classes)
+            yield from zip(*(np.array_split(part, max(1, len(part) // BATCH)) for part in found))
 
         model = LogBilinear.start(vocabulary.class_counts())
         seen = model.train(examples(), vocabulary.class_counts())
         rows = np.flatnonzero(seen)
-        for part in np.split(rows, np.flatnonzero(np.diff(rows // BLOCK)) + 1):
-            if len(part):
-                weights = np.c_[model.last[part], model.before[part], model.target[part]]
-                yield block(part[0] // BLOCK, part, weights, seen[part])
-
-    def block(at: int, rows: np.ndarray, weights: np.ndarray, seen: np.ndarray) -> pa.RecordBatch:
-        data = (rows.astype(np.int64), weights.astype(np.float32), seen.astype(np.int64))
-        return pa.RecordBatch.from_arrays([pa.array([at], pa.int64()), *(pa.array([d.tobytes()], pa.binary()) for d in data)], names=["block", "rows", "weights", "seen"])
-
-    def mean(copies: pa.Table) -> pa.Table:
-        at = copies["block"][0].as_py()
-        total, seen = np.zeros((BLOCK, width)), np.zeros(BLOCK, np.int64)
-        for rows, weights, n in zip(copies["rows"], copies["weights"], copies["seen"]):
-            own, n = np.frombuffer(rows.as_py(), np.int64) - at * BLOCK, np.frombuffer(n.as_py(), np.int64)
-            total[own] += np.frombuffer(weights.as_py(), np.float32).reshape(-1, width) * n[:, None]
-            seen[own] += n
-        own = np.flatnonzero(seen)
-        return pa.Table.from_batches([block(at, own + at * BLOCK, total[own] / seen[own, None], seen[own])])
-
-    schema = "block bigint, rows binary, weights binary, seen binary"
-    model = LogBilinear.start(vocabulary.class_counts())
-    for found in training.select("text").mapInArrow(run, schema).groupBy("block").applyInArrow(mean, schema).collect():
-        rows, weights = np.frombuffer(found.rows, np.int64), np.frombuffer(found.weights, np.float32).reshape(-1, width)
-        model.last[rows], model.before[rows], model.target[rows] = np.split(weights, [WIDTH, 2 * WIDTH], 1)
+        weights = np.c_[model.last, model.before, model.target][rows] * seen[rows, None].astype(np.float64)
+        yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(seen[rows]), *map(pa.array, weights.T.copy())], names=["row", "seen", *columns])
+
+    copies = training.select("text").mapInArrow(run, "row bigint, seen bigint, " + ", ".join(f"{c} double" for c in columns))
+    means = copies.groupBy("row").agg(*((F.sum(c) / F.sum("seen")).alias(c) for c in columns)).toArrow()
+    model, rows = LogBilinear.start(vocabulary.class_counts()), means["row"].to_numpy()
+    weights = np.array([means[c].to_numpy() for c in columns]).T
+    model.last[rows], model.before[rows], model.target[rows] = np.split(weights, [WIDTH, 2 * WIDTH], 1)
     return model
 
 
 def contexts(texts: list[np.ndarray], end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every token of the encoded texts, the class before it, the one before that, and its own; texts begin after an end."""
     word = np.concatenate(texts)
-    padded = np.concatenate([np.r_[end, end, t] for t in texts])
     place = np.arange(len(word)) + 2 * np.repeat(np.arange(1, len(texts) + 1), [len(t) for t in texts])
+    padded = np.full(len(word) + 2 * len(texts), end)
+    padded[place] = word
     return padded[place - 1], padded[place - 2], word
 
 
@@ -290,7 +286,7 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
     """
     vocabulary, counts = learn_vocabulary(training)
     model = train_model(training, vocabulary)
-    base_total, other_total = vocabulary.base_total(), vocabulary.other_total()
+    base_total, division = vocabulary.base_total(), vocabulary.division()
     frequency = np.log10(vocabulary.counts + 0.5)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -298,10 +294,10 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
                 words = [text_words(t.as_py()) for t in part.column(1)]
-                ranks = [vocabulary.encode(w) for w in words]
-                encoded = [vocabulary.to_classes(r) for r in ranks]
+                ranks, encoded = zip(*map(vocabulary.encode, words))
                 bounds = np.r_[0, np.cumsum([len(e) for e in encoded])[:-1]]
-                score = np.add.reduceat(model.log10(*contexts(encoded, vocabulary.classes)), bounds)
+                first, second, word = contexts(encoded, vocabulary.classes)
+                score = np.add.reduceat(model.log10(first, second, word) - division[word], bounds)
                 rows = []
                 for doc_id, own, rank, total in zip(part.column(0), words, ranks, score):
                     held = rank < len(vocabulary.ranks)
@@ -310,7 +306,7 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
                     rows.append({
                         "doc_id": doc_id.as_py(), "n_tokens": len(own) + 1, "n_known": int(held.sum()) + (vocabulary.ends > 0),
                         "base": logs.sum() + np.log10(vocabulary.ends + 0.5) - (len(own) + 1) * np.log10(base_total),
-                        "score": total + other.sum() - (rank >= vocabulary.classes).sum() * np.log10(other_total),
+                        "score": total + other.sum(),
                         "rare": [own[i] for i in np.flatnonzero(~held)],
                     })
                 yield pa.RecordBatch.from_pylist(rows, _SCORED)

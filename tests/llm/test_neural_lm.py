@@ -19,7 +19,7 @@ def tokens(text):
 
 def test_base_scores_follow_their_definition(spark, monkeypatch):
     monkeypatch.setattr(lm, "HELD_WORDS", 5)
-    monkeypatch.setattr(lm, "CLASSES", 3)
+    monkeypatch.setattr(lm, "CLASS_SHARE", 0.1)
     texts = [None, "", "A a b\u0085 c", "É é d d d", "new words here", "a b a b f g h"] * 3
     rows = list(enumerate(texts))
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
@@ -46,7 +46,34 @@ def test_probabilities_sum_to_one_over_groups_of_classes():
     assert math.isclose((10 ** model.log10(np.full(2000, 3), np.full(2000, 1500), np.arange(2000))).sum(), 1, rel_tol=1e-4)
 
 
-def test_every_frequent_word_is_a_class_that_learns(spark):
+def test_word_probabilities_sum_to_one_with_shared_classes(spark, monkeypatch):
+    monkeypatch.setattr(lm, "HELD_WORDS", 40)
+    monkeypatch.setattr(lm, "CLASS_SHARE", 0.018)
+    monkeypatch.setattr(lm, "SHARED", 4)
+    words = [f"w{i}" for i in range(90)]
+    training = spark.createDataFrame([(i, " ".join(words[: 3 * i])) for i in range(31)], "doc_id bigint, text string")
+    texts = spark.createDataFrame(list(enumerate(["", *words])), training.schema)
+    scores = [10 ** r.score for r in lm.score_documents(texts, training).orderBy("doc_id").collect()]
+    vocabulary, _ = lm.learn_vocabulary(training)
+    model, end = lm.train_model(training, vocabulary), vocabulary.classes
+    # A one-word text is the word after two ends, then an end; the probabilities of unseen words are left over.
+    homes = np.array([vocabulary.encode([w.encode()])[1][0] for w in words])
+    ends = 10 ** model.log10(homes, np.full(90, end), np.full(90, end))
+    unseen = 0.5 * 10 ** (model.log10(np.full(4, end), np.full(4, end), end + 1 + np.arange(4)) - vocabulary.division()[end + 1 :])
+    assert 0 < vocabulary.classes < 40
+    assert math.isclose(scores[0] + (np.array(scores[1:]) / ends).sum() + unseen.sum(), 1, rel_tol=1e-4)
+
+
+def test_classes_do_not_depend_on_the_size_of_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(lm, "CLASS_SHARE", 0.02)
+    once = spark.createDataFrame([(i, " ".join(f"w{j}" for j in range(i))) for i in range(60)], "doc_id bigint, text string")
+    small, large = lm.learn_vocabulary(once)[0], lm.learn_vocabulary(once.crossJoin(spark.range(7).select()))[0]
+    assert 7 * small.tokens == large.tokens and small.ranks.keys() == large.ranks.keys()
+    assert small.classes == large.classes > 0 and (small.homes == large.homes).all()
+
+
+def test_every_frequent_word_is_a_class_that_learns(spark, monkeypatch):
+    monkeypatch.setattr(lm, "CLASS_SHARE", 1e-4)
     text = " ".join(f"w{i}" for i in range(1500))
     training = spark.createDataFrame([(i, text) for i in range(60)] + [(99, "rare words")], "doc_id bigint, text string")
     vocabulary, _ = lm.learn_vocabulary(training)
