@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from teebox.sources.stages import run_folder
+from teebox.sources.stages import run_folder, run_table
 from teebox.sources.tables import read_table
 
 LINE = "\r\n"
@@ -53,8 +53,11 @@ def capture_records(pages: DataFrame, captured_at: Column | str = "1970-01-01T00
     page = page.withColumns({"id": record_id, "bytes": F.octet_length("payload")})
     kept = (
         page.where(F.col("bytes") >= MIN_REVISIT_BYTES).groupBy("digest")
-        .agg(F.max("page_id").alias("kept_page"), F.max_by("id", "page_id").alias("kept_id"))
+        .agg(F.max("page_id").alias("kept_page"), F.max_by("id", "page_id").alias("kept_id"), F.count("*").alias("pages"))
+        .where("pages > 1").drop("pages")
     )
+    # Written first: Spark can split the payloads of a very common page only where the join doesn't also aggregate.
+    kept = run_table(kept, "kept-payloads")
     revisits = F.col("kept_page").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("kept_page"))
     page = page.join(kept, "digest", "left").withColumn("again", revisits)
 
