@@ -12,6 +12,14 @@ def fold(doc_id: Column | str, folds: int) -> Column:
                       else F.crc32(doc_id.cast("string").cast("binary")), F.lit(0)) % folds
 
 
+def known_labels(labels: DataFrame, label: str) -> DataFrame:
+    """``doc_id, label`` of every labelled id; where an id is labelled twice the lower label counts."""
+    return (
+        labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna()
+        .groupBy("doc_id").agg(F.min("label").alias("label"))
+    )
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
     """``doc_id, text, label`` for at most ``rows`` labelled documents.
 
@@ -19,12 +27,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: i
     same in every run and spread evenly over ids.  Rows without an id or a
     label are left out; where an id is labelled twice the lower label counts.
     """
-    known = (
-        labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna()
-        .groupBy("doc_id").agg(F.min("label").alias("label"))
-    )
     chosen = (
-        documents.select("doc_id").join(known, "doc_id").distinct()
+        documents.select("doc_id").join(known_labels(labels, label), "doc_id").distinct()
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     )
     return (

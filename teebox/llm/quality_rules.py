@@ -5,11 +5,12 @@ lines and repeated five-word windows).  Two fixed limits reject the plainest
 junk.  The rest is judged by an isolation forest: trees of random splits, in
 which unusual statistics end on short paths.  The forest is grown on labelled
 good documents, and the path-length score above which a document is rejected
-is calibrated on labelled rows.
+is calibrated on labelled rows.  Both use every labelled document.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from teebox.llm.labelled import labelled_sample
+from teebox.llm.labelled import known_labels
+from teebox.sources.stages import run_table
 from teebox.sources.tables import read_table
 
 SYMBOLS = b"#*$%&|<>"
@@ -106,87 +108,149 @@ def _mean_path(n: np.ndarray | float) -> np.ndarray:
 
 @dataclass
 class IsolationForest:
-    """Complete binary trees in arrays: children of node ``i`` are ``2i + 1`` and ``2i + 2``."""
+    """Complete binary trees in arrays: children of node ``i`` are ``2i + 1`` and ``2i + 2``.
+
+    Splits are drawn first and don't depend on rows.  So rows can be counted at
+    the leaves in any number of tasks, and the counts of all rows added up.
+    """
 
     feature: np.ndarray
     split: np.ndarray
     path: np.ndarray
-    depth: int
-    sample: int
+    rows: int = 0
 
     @classmethod
-    def grow(cls, rows: np.ndarray, low: np.ndarray, high: np.ndarray, trees: int = 200, sample: int = 256, depth: int = 10, seed: int = 7) -> IsolationForest:
-        """Trees over usual ``rows`` that split anywhere between ``low`` and ``high``.
+    def draw(cls, low: np.ndarray, high: np.ndarray, trees: int = 200, depth: int = 10, seed: int = 7) -> IsolationForest:
+        """Trees without rows that split anywhere between ``low`` and ``high``.
 
         Splits are drawn from a node's whole value range, not only from where
         its rows lie.  So a statistic that is constant in usual text can still
         isolate a document in which it isn't.
         """
-        rng = np.random.default_rng(seed)
-        sample, nodes, usable = min(sample, len(rows)), 2 ** (depth + 1) - 1, np.flatnonzero(high > low)
-        feature = np.zeros((trees, nodes), np.int16)
-        split = np.full((trees, nodes), np.inf)  # a leaf passes every row on to its left child
-        path = np.zeros((trees, nodes))
-        for t in range(trees):
-            open_nodes = [(0, 0, rows[rng.choice(len(rows), sample, replace=False)], low, high)]
-            while open_nodes:
-                node, level, own, least, most = open_nodes.pop()
-                if level == depth or len(own) < 2 or not len(usable):
-                    while node < nodes:
-                        path[t, node] = level + _mean_path(len(own))
-                        node = 2 * node + 1
-                    continue
-                f = rng.choice(usable)
-                at = rng.uniform(least[f], most[f])
-                feature[t, node], split[t, node] = f, at
-                left, below, above = own[:, f] <= at, most.copy(), least.copy()
-                below[f] = above[f] = at
-                open_nodes += [(2 * node + 1, level + 1, own[left], least, below), (2 * node + 2, level + 1, own[~left], above, most)]
-        return cls(feature, split, path, depth, sample)
+        rng, usable = np.random.default_rng(seed), np.flatnonzero(high > low)
+        feature, split = np.zeros((trees, 2**depth - 1), np.int16), np.full((trees, 2**depth - 1), np.inf)
+        least, most = (np.broadcast_to(bound, (trees, 1, len(low))).astype(np.float64) for bound in (low, high))
+        for level in range(depth if len(usable) else 0):
+            nodes = slice(2**level - 1, 2 ** (level + 1) - 1)
+            f = rng.choice(usable, (trees, 2**level))
+            of = lambda bound: np.take_along_axis(bound, f[..., None], 2)[..., 0]
+            feature[:, nodes], split[:, nodes] = f, (at := rng.uniform(of(least), of(most)))
+            below, above = most.copy(), least.copy()
+            np.put_along_axis(below, f[..., None], at[..., None], 2)
+            np.put_along_axis(above, f[..., None], at[..., None], 2)
+            least, most = (np.stack(pair, 2).reshape(trees, -1, len(low)) for pair in ((least, above), (below, most)))
+        return cls(feature, split, np.zeros((trees, 2**depth)))
 
-    def score(self, rows: np.ndarray) -> np.ndarray:
-        """Anomaly score in 0..1 for each row; short mean paths score high."""
-        total, index = np.zeros(len(rows)), np.arange(len(rows))
-        for feature, split, path in zip(self.feature, self.split, self.path):
+    @classmethod
+    def grow(cls, rows: np.ndarray, low: np.ndarray, high: np.ndarray) -> IsolationForest:
+        """Trees over usual ``rows``."""
+        drawn = cls.draw(low, high)
+        return drawn.filled(drawn.counts(rows))
+
+    def _leaves(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree, the leaf of each row."""
+        index = np.arange(len(rows))
+        for feature, split in zip(self.feature, self.split):
             node = np.zeros(len(rows), np.int64)
-            for _ in range(self.depth):
+            while len(node) and node[0] < len(split):
                 node = 2 * node + 1 + (rows[index, feature[node]] > split[node])
-            total += path[node]
-        return 2.0 ** (-total / len(self.path) / max(float(_mean_path(self.sample)), 1.0))
+            yield node - len(split) if len(node) else node
+
+    def counts(self, rows: np.ndarray) -> np.ndarray:
+        """Number of ``rows`` at each leaf of each tree."""
+        return np.stack([np.bincount(leaf, minlength=self.path.shape[1]) for leaf in self._leaves(rows)])
 
+    def filled(self, counts: np.ndarray) -> IsolationForest:
+        """These trees with the path lengths that follow from the rows at their leaves.
+
+        A path ends at the first node with fewer than two rows.
+        """
+        depth = counts.shape[1].bit_length() - 1
+        path = depth + _mean_path(counts)
+        for level in reversed(range(depth)):
+            inside = counts.reshape(len(counts), 2**level, -1).sum(2).repeat(2 ** (depth - level), 1)
+            path = np.where(inside < 2, level, path)
+        return IsolationForest(self.feature, self.split, path, int(counts[0].sum()))
+
+    def score(self, rows: np.ndarray) -> np.ndarray:
+        """Anomaly score in 0..1 for each row, to four digits; short mean paths score high."""
+        total = np.zeros(len(rows))
+        for path, leaf in zip(self.path, self._leaves(rows)):
+            total += path[leaf]
+        return np.round(2.0 ** (-total / len(self.path) / max(float(_mean_path(self.rows)), 1.0)), 4)
 
-def calibrate(scores: np.ndarray, good: np.ndarray, max_good_loss: float) -> float:
+
+def calibrate(scores: np.ndarray, good: np.ndarray, max_good_loss: float, times: np.ndarray | None = None) -> float:
     """The score above which rows are rejected.
 
     Among thresholds that reject at most ``max_good_loss`` of the good rows,
     the one with the largest gain of junk share over good share; infinity
-    when no threshold gains anything.
+    when no threshold gains anything.  A score counts ``times`` times.
     """
     if not good.any() or good.all():
         return float("inf")
-    steps = np.unique(scores)
-    lost = 1 - np.searchsorted(np.sort(scores[good]), steps, "right") / good.sum()
-    caught = 1 - np.searchsorted(np.sort(scores[~good]), steps, "right") / (~good).sum()
+    times = np.ones(len(scores)) if times is None else times
+    steps, at = np.unique(scores, return_inverse=True)
+    above = lambda side: 1 - np.bincount(at[side], times[side], len(steps)).cumsum() / times[side].sum()
+    lost, caught = above(good), above(~good)
     gain = np.where(lost <= max_good_loss, caught - lost, 0)
     return float(steps[gain.argmax()]) if gain.max() > 0 else float("inf")
 
 
-def fit(documents: DataFrame, labels: DataFrame, sample_rows: int = 20_000, max_good_loss: float = 0.005) -> tuple[IsolationForest | None, float]:
-    """Forest and threshold from at most ``sample_rows`` labelled documents that pass the base rules.
+def _rates(batch: pa.RecordBatch) -> np.ndarray:
+    return features(np.column_stack([batch[c].to_numpy(zero_copy_only=False) for c in COUNTS + SHAPE]))
+
+
+def _usual_range(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The range of each rate over all ``rows`` without the outermost thousandths.
+
+    Rates are rounded to ten binary digits, so that few different ones are counted.
+    """
+    def rounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digits, power = np.frexp(_rates(batch))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.ldexp(np.round(digits * 1024) / 1024, power).T], names=list("abcd"))
+
+    found = rows.mapInArrow(rounded, "a double, b double, c double, d double")
+    low_high = found.agg(*[F.percentile(c, [0.001, 0.999]).alias(c) for c in found.columns]).first()
+    return tuple(np.array(low_high, np.float64).T)
+
+
+def fit(documents: DataFrame, labels: DataFrame, max_good_loss: float = 0.005) -> tuple[IsolationForest | None, float]:
+    """Forest and threshold from all labelled documents that pass the base rules.
 
     Half of the good rows grow the forest and the other rows calibrate the
     threshold.  With fewer than ten rows on either side there is no forest.
+    Only counts leave the tasks: of rows at each leaf, and of rows with each score.
     """
-    counts = labelled_sample(documents, labels, "quality", sample_rows).select("doc_id", "label", _counts_udf("text").alias("s"))
-    rows = sorted(counts.where(~base_failed("s")).select("doc_id", "label", "s.*").collect())
-    table = np.array([r[1:] for r in rows], np.int64).reshape(-1, 1 + len(COUNTS + SHAPE))
-    good, usual = table[:, 0] == 1, features(table[:, 1:])
-    grows = good & (np.arange(len(rows)) % 2 == 0)
-    if min(grows.sum(), (~grows).sum()) < 10:
+    counted = documents.select("doc_id", _counts_udf("text").alias("s")).join(known_labels(labels, "quality"), "doc_id")
+    counted = counted.groupBy("doc_id", "label").agg(F.min("s").alias("s")).where(~base_failed("s"))
+    good = F.col("label") == 1
+    rows = run_table(counted.select(good.alias("good"), (good & (F.xxhash64("doc_id") % 2 == 0)).alias("grows"), "s.*"), "rule-counts")
+    grows, others = rows.where("grows"), rows.where("not grows")
+    if min(grows.count(), others.count()) < 10:
         return None, float("inf")
-    low, high = np.quantile(usual, [0.001, 0.999], axis=0)
-    forest = IsolationForest.grow(usual[grows], low, high)
-    return forest, calibrate(forest.score(usual[~grows]), good[~grows], max_good_loss)
+    drawn = IsolationForest.draw(*_usual_range(rows))
+
+    def at_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(drawn.path.size, np.int64)
+        for batch in batches:
+            total += drawn.counts(_rates(batch)).ravel()
+        leaf = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(leaf), pa.array(total[leaf])], names=["leaf", "n"])
+
+    leaves = grows.mapInArrow(at_leaves, "leaf long, n long").groupBy("leaf").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(drawn.path.size, np.int64)
+    counts[leaves["leaf"].to_numpy()] = leaves["n"].to_numpy()
+    forest = drawn.filled(counts.reshape(drawn.path.shape))
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(forest.score(_rates(batch))), batch["good"]], names=["score", "good"])
+
+    scores = others.mapInArrow(scored, "score double, good boolean").groupBy("score", "good").count().toArrow()
+    score, is_good, times = (scores[c].to_numpy() for c in ("score", "good", "count"))
+    return forest, calibrate(score, is_good.astype(bool), max_good_loss, times)
 
 
 def judge(documents: DataFrame, labels: DataFrame) -> DataFrame:

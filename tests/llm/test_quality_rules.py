@@ -63,3 +63,19 @@ def test_without_labels_only_base_rules_reject(spark):
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     assert {r.doc_id: r.rules.kept for r in rules.judge(docs, labels).collect()} == {1: True, 2: False}
     assert rules.judge(docs.limit(0), labels).count() == 0
+
+
+def test_every_labelled_document_counts(spark):
+    # Texts made up for the test; documents of a kind are alike, so the forest has a row for each.
+    docs = spark.range(0, 50_000, 1, 4).selectExpr("id doc_id", "concat('some usual words that follow each other in a text here ', id) text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 10 > 0) quality")
+    forest, _ = rules.fit(docs, labels)
+    assert 22_000 < forest.rows < 23_000
+
+
+def test_leaf_counts_of_parts_add_up():
+    rows = np.random.default_rng(3).normal(5, 1, (400, 2))
+    low, high = np.array([2.0, 2.0]), np.array([8.0, 8.0])
+    drawn = rules.IsolationForest.draw(low, high)
+    parts = drawn.filled(drawn.counts(rows[:150]) + drawn.counts(rows[150:]))
+    assert (parts.score(rows) == rules.IsolationForest.grow(rows, low, high).score(rows)).all()
