@@ -12,7 +12,7 @@ documents, only its first line stays.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from teebox.sources.stages import run_table
@@ -43,21 +43,21 @@ def line_paths(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 
 def variable_lines(lines: DataFrame, distinct: DataFrame) -> DataFrame:
-    """``id`` of the distinct lines that have the template of a line of an earlier document."""
-    on_paths = distinct.select("id", "first", F.explode("paths").alias("path"))
-    path = Window.partitionBy("path")
-    own = F.struct("first", "id")
-    # The first line of a path, and a neighbour in an order that differs from that of documents.
-    met = on_paths.select(own.alias("a"), F.array(F.min(own).over(path), F.lag(own).over(path.orderBy("id"))).alias("met"))
-    pairs = met.select("a", F.explode("met").alias("b")).select(F.greatest("a", "b").alias("later"), F.least("a", "b").alias("earlier"))
-    document = lambda side: F.struct(f"{side}.first.doc_id", f"{side}.first.text_hash")
-    pairs = pairs.where(F.col("earlier").isNotNull() & (document("later") != document("earlier")))
-    pairs = run_table(pairs.select(F.col("later.id").alias("id"), F.col("earlier.id").alias("other")).distinct(), "pairs")
-    needed = pairs.select("id").union(pairs.select("other")).distinct()
-    words = run_table(lines.select("id", "words").join(needed, "id", "left_semi").dropDuplicates(["id"]), "words")
-    both = pairs.join(words, "id").join(words.toDF("other", "other_words"), "other")
+    """``id`` of the distinct lines that have the template of a line of an earlier document.
+
+    Every line is compared with those of its paths until one fits, however many share a path.
+    """
+    on_paths = distinct.select("id", F.struct("first.doc_id", "first.text_hash").alias("document"), F.explode("paths").alias("path"))
+    # Written first, so that Spark can split the rows of a common path in the joins below.
+    shared = run_table(on_paths.groupBy("path").count().where("count > 1").select("path"), "paths")
+    met = run_table(on_paths.join(shared, "path", "left_semi"), "met")
+    words = run_table(lines.select("id", "words").join(met.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "words")
+    later = run_table(met.join(words, "id"), "lines-on-paths")
+    earlier = later.select("path", F.col("document").alias("other_document"), F.col("words").alias("other_words"))
     fields = F.size(F.filter(F.zip_with("words", "other_words", lambda x, y: x != y), lambda differs: differs))
-    return both.where(fields <= F.greatest(F.lit(1), F.floor(F.size("words") / WORDS_PER_FIELD))).select("id").distinct()
+    fits = fields <= F.greatest(F.lit(1), F.floor(F.size("words") / WORDS_PER_FIELD))
+    same_path = later["path"] == earlier["path"]
+    return later.join(earlier, same_path & (F.col("other_document") < F.col("document")) & fits, "left_semi").select("id").distinct()
 
 
 def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

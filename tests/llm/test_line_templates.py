@@ -59,3 +59,13 @@ def test_odd_rows(spark):
     got = sorted(((r.doc_id, r.text, r.n_dropped) for r in out.collect()), key=str)
     assert got == sorted([(1, None, 0), (2, "", 0), (3, "", 2), (4, "", 1), (4, "", 1), (None, line, 0), (5, rows[-1][1], 0)], key=str)
     assert lines.drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_templates_that_share_a_passage_are_all_found(spark):
+    # Made-up lines that begin alike: the second half repeats the first half's templates with two other words.
+    start = "all of these lines begin with the"
+    body = lambda i: [f"w{i}x{k}" for k in range(14)]
+    changed = lambda i: [*body(i)[:3], "new", *body(i)[4:10], "other", *body(i)[11:]]
+    rows = [(i, f"{start} {' '.join(body(chr(97 + i)))}") for i in range(20)]
+    rows += [(100 + i, f"{start} {' '.join(changed(chr(97 + i)))}") for i in range(20)]
+    assert text_by_id(spark, rows) == {**dict(rows[:20]), **{100 + i: "" for i in range(20)}}
