@@ -209,3 +209,14 @@ def test_folder_takes_the_nearest_event_however_far(spark):
                         "UNION ALL SELECT 14L, 2020L, 'Masters', DATE'2020-04-14'")
     assert sorted_rows(catalog_event_match_from(parts, catalog), "folder_event", "year", "days_off", "status") == [
         ("Masters", 2024, 30, "matched"), ("Unknown", None, None, "unmatched")]
+
+
+def test_folders_and_events_of_one_name_are_not_paired(spark):
+    # A name that recurs: each folder takes the nearest date, a tie the smaller event id.
+    folders = spark.sql("SELECT concat('slates/', date_add(DATE'2000-01-01', int(id) * 10), ' Masters/a.csv') source_file, "
+                        "date_add(DATE'2000-01-01', int(id) * 10) folder_date, concat(date_add(DATE'2000-01-01', int(id) * 10), ' Masters') folder, "
+                        "'Masters' folder_event FROM range(300)")
+    catalog = spark.sql("SELECT 1000 - id event_id, 2000L year, 'Big Masters' event_name, date_add(DATE'2000-01-06', int(id) * 10) event_completed FROM range(300)")
+    found = catalog_event_match_from(folders, catalog)
+    assert {(r["event_id"], r["days_off"]) for r in found.collect()} == {(1000 - i, 5) for i in range(300)}
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
