@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from teebox.plans.catalog import event_catalog_from
 from teebox.plans.feeds import dfs_long_from, odds_long_from, predictions_long_from
 from teebox.operators.prune import fill_counts, prune_sparse
+from teebox.plans import features
 from teebox.plans.features import (DFS_COLUMNS, ODDS_COLUMNS, chrono_split_from, chronological_order_from,
                                    dfs_wide_from, event_ordinal_from, feature_fill_counts, feature_inputs, holdout_split,
                                    odds_wide_from, players_from, predictions_outer_join_from, pruned_features_from,
@@ -108,3 +109,12 @@ def test_chronological_order_and_split(spark):
     got = sorted_rows(chrono_split_from(features, chrono), "event_id", "split")
     assert got == [(3, "validation"), (4, "training"), (7, "validation"), (8, "validation"),
                    (16, "training")]
+
+
+def test_partitions_grow_with_the_long_tables(spark, monkeypatch):
+    monkeypatch.setattr(features, "ROWS_PER_TASK", 100)
+    long = spark.range(5_000).selectExpr("id % 50 dg_id", "id % 10 event_id", "2020 + id % 10 year", "concat('Open ', id % 10) event_name",
+                                            "if(id % 3 = 0, 'win', 'top_5') market", "if(id % 7 = 0, 'bet365', 'pinnacle') book", "id / 5000 open_odds", "id / 6000 close_odds")
+    parts = features.parts_for(long)
+    assert parts == 50
+    assert features.odds_wide_from(long, parts).rdd.getNumPartitions() == 50
