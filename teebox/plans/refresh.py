@@ -57,7 +57,7 @@ def _current(parts: list[str], table: str, like: DataFrame) -> DataFrame:
     """Rows of ``table``, with the columns of ``like``, from the newest part of each event."""
     def read(name: str, schema: StructType | str) -> DataFrame:
         stored = like.sparkSession.read.schema(schema)
-        return reduce(DataFrame.union, [stored.parquet(f"{part}/{name}").withColumn("_part", F.lit(i)) for i, part in enumerate(parts)])
+        return reduce(DataFrame.unionByName, [stored.parquet(f"{part}/{name}").withColumn("_part", F.lit(i)) for i, part in enumerate(parts)])
 
     newest = read("events", "event_id bigint, year bigint").groupBy(*EVENT).agg(F.max("_part").alias("_part"))
     return read(table, like.schema).join(newest, [*EVENT, "_part"]).select(*like.columns)
