@@ -118,3 +118,8 @@ def test_partitions_grow_with_the_long_tables(spark, monkeypatch):
     parts = features.parts_for(long)
     assert parts == 50
     assert features.odds_wide_from(long, parts).rdd.getNumPartitions() == 50
+
+
+def test_long_tables_are_written_without_sorting(spark, sf_small):
+    for long in feature_inputs(spark, sf_small):
+        assert long.inputFiles() and not any("year=" in file for file in long.inputFiles())
