@@ -28,9 +28,9 @@ LONG, SHORT_BLOCKS = 2 * WORDS_PER_FIELD, 5
 
 def line_paths(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """One row per line of at least ``min_words``: its place, hashes of the line and of its words, and its paths."""
-    lines = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line", "value"))
-    masked = F.regexp_replace("value", "[0-9]+", "0")
-    words = lines.select("doc_id", "text_hash", "line", F.array_remove(F.split(masked, WHITE), "").alias("w")).withColumn("n", F.size("w"))
+    # The words are made inside the generator: a filter on their number would otherwise split every line a second time.
+    in_lines = F.transform(F.split(F.regexp_replace("text", "[0-9]+", "0"), "\n"), lambda line: F.array_remove(F.split(line, WHITE), ""))
+    words = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(in_lines).alias("line", "w")).withColumn("n", F.size("w"))
     count = F.when(F.col("n") < LONG, SHORT_BLOCKS).otherwise(F.floor(F.col("n") / WORDS_PER_FIELD) + 1).cast("int")
     cut = lambda i: F.floor(F.col("n").cast("long") * i / F.col("count")).cast("int")
     blocks = F.transform(F.sequence(F.lit(0), F.col("count") - 1), lambda i: F.xxhash64(F.slice("w", cut(i) + 1, cut(i + 1) - cut(i))))
@@ -47,11 +47,13 @@ def variable_lines(lines: DataFrame, distinct: DataFrame) -> DataFrame:
 
     Every line is compared with those of its paths until one fits, however many share a path.
     """
-    on_paths = distinct.select("id", F.struct("first.doc_id", "first.text_hash").alias("document"), F.explode("paths").alias("path"))
+    # Only hashes are dealt out by path; documents and words are fetched for the lines that meet another.
+    on_paths = distinct.select("id", F.explode("paths").alias("path"))
     # Written first, so that Spark can split the rows of a common path in the joins below.
     shared = run_table(on_paths.groupBy("path").count().where("count > 1").select("path"), "paths")
     met = run_table(on_paths.join(shared, "path", "left_semi"), "met")
-    words = run_table(lines.select("id", "words").join(met.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "words")
+    found = lines.select("id", F.struct("doc_id", "text_hash").alias("document"), "words").join(met.select("id").distinct(), "id", "left_semi")
+    words = run_table(found.groupBy("id").agg(F.min("document").alias("document"), F.first("words").alias("words")), "words")
     later = run_table(met.join(words, "id"), "lines-on-paths")
     earlier = later.select("path", F.col("document").alias("other_document"), F.col("words").alias("other_words"))
     fields = F.size(F.filter(F.zip_with("words", "other_words", lambda x, y: x != y), lambda differs: differs))
@@ -81,7 +83,8 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> Dat
     within one document.  A null text stays null.  Rows that repeat the id and
     the text of another count as the same document.
     """
-    found = repeated_lines(documents.select("doc_id", "text"), min_words)
+    # Written first: the lines are no longer in any shuffle when the texts are.
+    found = run_table(repeated_lines(documents.select("doc_id", "text"), min_words), "repeated-lines")
     found = found.select(F.col("doc_id").alias("for_id"), F.col("text_hash").alias("for_hash"), F.col("lines").alias("dropped"))
     row = documents.select(F.struct("*").alias("doc"))
     same = F.col("doc.doc_id").eqNullSafe(F.col("for_id")) & (F.xxhash64("doc.text") == F.col("for_hash"))

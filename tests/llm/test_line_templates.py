@@ -69,3 +69,18 @@ def test_templates_that_share_a_passage_are_all_found(spark):
     rows = [(i, f"{start} {' '.join(body(chr(97 + i)))}") for i in range(20)]
     rows += [(100 + i, f"{start} {' '.join(changed(chr(97 + i)))}") for i in range(20)]
     assert text_by_id(spark, rows) == {**dict(rows[:20]), **{100 + i: "" for i in range(20)}}
+
+
+def test_each_line_is_split_into_words_once(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id bigint, text string")
+    plan = lines.line_paths(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == 1
+
+
+def test_only_hashes_are_dealt_out_by_path(spark, monkeypatch):
+    stored = {}
+    write = lines.run_table
+    monkeypatch.setattr(lines, "run_table", lambda df, label: stored.setdefault(label, write(df, label)))
+    text_by_id(spark, [(i, unique(i)) for i in range(3)])
+    assert sorted(stored["met"].columns) == ["id", "path"]
+    assert stored["repeated-lines"].columns == ["doc_id", "text_hash", "lines"]
