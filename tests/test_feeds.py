@@ -11,6 +11,7 @@ from teebox.plans.feeds import (duplicate_payload_keys_from, dfs_long_from, odds
                                 odds_long_from, odds_snapshot_asof_from, payload_rejects_from,
                                 predictions_long_from)
 from teebox.plans.markets import dfs_scoring_audit_from
+from teebox.sources.payloads import latest_records, latest_stored, read_responses, stored_responses
 
 
 def test_guard_reasons(spark):
@@ -119,6 +120,19 @@ def test_bodies_are_parsed_once_and_never_shuffled(spark):
     assert plan.count("Exchange") == 1 and "body" not in above_the_shuffle
 
 
+def test_record_lists_are_not_sorted(spark):
+    rows = [odds_response(1, odds_body([{"dg_id": 1, "close_odds": 0.1}]), at(1)), odds_response(2, "oops", at(3)),
+            odds_response(3, odds_body([{"dg_id": 2, "close_odds": 0.2}]), at(2)), odds_response(4, odds_body([]), at(1), book="circa")]
+    # One response has landed twice.
+    read = responses(spark, [*rows, rows[2]])
+    latest = latest_stored(stored_responses(read, "odds"), "odds")
+    assert sorted_rows(latest, "book", "response_id") == [("circa", 4), ("pinnacle", 3)]
+    assert latest.exceptAll(latest_records(read_responses(read, "odds"), "odds").select(*latest.columns)).isEmpty()
+    plan = latest._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert not [line for line in plan if "Sort" in line and "records" in line]
+    assert any("ShuffledHashJoin" in line for line in plan)
+
+
 def test_repeated_json_keys_and_other_white_space(spark):
     body = '{"event_name": "x", "event_name": "\\tMasters\\n", "odds": [{"dg_id": 1, "close_odds": 0.5}]}'
     got = odds_long_from(responses(spark, [odds_response(1, body, at(1))]))
