@@ -31,3 +31,13 @@ def test_outcomes_are_never_features(spark, sf_small):
     split = unpruned.select("dg_id", "event_id", "year", F.lit("training").alias("split"))
     _, names = model.model_frame(unpruned, split, "draftkings_total_pts")
     assert not [n for n in names if any(word in n for word in ("pts", "points", "fin", "ownership"))]
+
+
+def test_wide_rows_are_not_dealt_out_again(spark, sf_small):
+    """The split is joined to the model's own columns."""
+    unpruned = features.predictions_outer_join_from(*features.feature_inputs(spark, sf_small), parts=3)
+    split = unpruned.select("dg_id", "event_id", "year", F.lit("training").alias("split"))
+    frame, _ = model.model_frame(unpruned, split, "draftkings_total_pts")
+    plan = frame._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    joined = next(i for i, line in enumerate(plan) if "Join Inner" in line)
+    assert "win_open_mean" in plan[joined + 1]
