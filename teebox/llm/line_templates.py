@@ -12,13 +12,16 @@ documents, only its first line stays.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from teebox.sources.stages import run_table
 from teebox.sources.tables import read_table
 
-WHITE = r"[\x20\x09-\x0D]+"
+#: White space within a line, besides the blank.
+OTHER_WHITE = "\t\v\f\r"
 MIN_WORDS = 5
 #: One in so many words can be a variable field.
 WORDS_PER_FIELD = 10
@@ -29,7 +32,10 @@ LONG, SHORT_BLOCKS = 2 * WORDS_PER_FIELD, 5
 def line_paths(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """One row per line of at least ``min_words``: its place, hashes of the line and of its words, and its paths."""
     # The words are made inside the generator: a filter on their number would otherwise split every line a second time.
-    in_lines = F.transform(F.split(F.regexp_replace("text", "[0-9]+", "0"), "\n"), lambda line: F.array_remove(F.split(line, WHITE), ""))
+    # Splitting at one plain character needs no pattern, which Java would compile again for every line.  Each word is hashed
+    # once; two words with one hash only make lines equal that differ in one word, and that word could be a variable field.
+    text = reduce(lambda t, white: F.replace(t, F.lit(white), F.lit(" ")), OTHER_WHITE, F.regexp_replace("text", "[0-9]+", "0"))
+    in_lines = F.transform(F.split(text, "\n"), lambda line: F.transform(F.array_remove(F.split(line, " "), ""), lambda word: F.hash(word)))
     words = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(in_lines).alias("line", "w")).withColumn("n", F.size("w"))
     count = F.when(F.col("n") < LONG, SHORT_BLOCKS).otherwise(F.floor(F.col("n") / WORDS_PER_FIELD) + 1).cast("int")
     cut = lambda i: F.floor(F.col("n").cast("long") * i / F.col("count")).cast("int")
@@ -39,7 +45,7 @@ def line_paths(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         F.transform("blocks", lambda b, i: F.xxhash64("n", i, b)))
     cut_up = words.where(F.col("n") >= min_words).withColumn("count", count).withColumn("blocks", blocks)
     return cut_up.select("doc_id", "text_hash", "line", F.xxhash64("n", "blocks").alias("id"),
-                         F.transform("w", lambda x: (F.hash(x) % 32768).cast("smallint")).alias("words"), paths.alias("paths"))
+                         F.transform("w", lambda x: (x % 32768).cast("smallint")).alias("words"), paths.alias("paths"))
 
 
 def variable_lines(lines: DataFrame, distinct: DataFrame) -> DataFrame:

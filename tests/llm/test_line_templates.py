@@ -77,6 +77,15 @@ def test_each_line_is_split_into_words_once(spark):
     assert plan.count("regexp_replace(") == 1
 
 
+def test_lines_are_split_without_a_pattern(spark):
+    docs = spark.createDataFrame([(1, "a\tb\fc\vd \r e"), (2, "a b c d e"), (3, " a b c d f ")], "doc_id bigint, text string")
+    paths = lines.line_paths(docs)
+    ids = {r.doc_id: r.id for r in paths.collect()}
+    assert ids[1] == ids[2] != ids[3]
+    plan = paths._jdf.queryExecution().optimizedPlan().toString()
+    assert "[\\x20" not in plan and plan.count(" , -1)") == 1
+
+
 def test_only_hashes_are_dealt_out_by_path(spark, monkeypatch):
     stored = {}
     write = lines.run_table
