@@ -120,6 +120,17 @@ def test_partitions_grow_with_the_long_tables(spark, monkeypatch):
     assert features.odds_wide_from(long, parts).rdd.getNumPartitions() == 50
 
 
+def test_long_rows_are_named_without_sorting(spark):
+    long = spark.range(100).selectExpr("id dg_id", "id % 10 event_id", "2024L year", "'Open' event_name", "'win' market", "'bet365' book", "0.1D open_odds", "0.2D close_odds")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = features.odds_wide_from(long, 4)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_long_tables_are_written_without_sorting(spark, sf_small):
     for long in feature_inputs(spark, sf_small):
         assert long.inputFiles() and not any("year=" in file for file in long.inputFiles())
