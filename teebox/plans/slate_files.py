@@ -37,10 +37,15 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(source.alias("source_file"), F.monotonically_increasing_id().alias("at"), F.array(*columns).alias("record"))
 
 
+def _places(name: str) -> Column:
+    """Where the header has a column's names, from 1; 0 for a name that it hasn't."""
+    return F.array(*[F.array_position("header", n).cast("int") for n in (name, OTHER_NAMES.get(name)) if n])
+
+
 def _value(name: str) -> Column:
-    """The record's text under header ``name``; null if the file has no such column or the text is empty."""
-    place = F.array_position("header", name)
-    return F.nullif(F.get("record", (place - 1).cast("int")), F.lit(""))
+    """The record's text in that column; null if the file has no such column or the text is empty."""
+    names = 2 if name in OTHER_NAMES else 1
+    return F.coalesce(*[F.nullif(F.get("record", F.get(f"at_{name}", F.lit(i)) - 1), F.lit("")) for i in range(names)])
 
 
 def read_slate_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,10 +57,11 @@ def read_slate_files(spark: SparkSession, folder: str) -> DataFrame:
     records = run_table(_records(spark, folder), "slate-records")
     first = records.groupBy("source_file").agg(F.min("at").alias("start"), F.min_by("record", "at").alias("header"))
     clean = F.transform("header", lambda c: F.btrim(F.replace(c, F.lit(BYTE_ORDER_MARK), F.lit("")), F.lit('"')))
-    rows = records.join(first.withColumn("header", clean), "source_file").where("at > start")
-    values = {c: F.coalesce(_value(c), _value(OTHER_NAMES[c])) if c in OTHER_NAMES else _value(c) for c in COLUMNS}
     _, date, text = event_of(F.col("source_file"))
     family = family_of(file_name_of(F.col("source_file"))).alias("family")
-    found = rows.select(family, "source_file", date, text, *[v.try_cast(COLUMNS[c]).alias(c) for c, v in values.items()])
-    return found.where(F.col("family").isin(*FAMILIES)).select(
-        "family", "row_id", "source_file", "folder_date", "folder_event", *[c for c in COLUMNS if c != "row_id"])
+    # Stored, so that paths and headers are read once per file.  Spark would otherwise work them out for every record.
+    files = run_table(first.withColumn("header", clean).select(
+        "source_file", "start", family, date, text, *[_places(c).alias(f"at_{c}") for c in COLUMNS]), "slate-headers")
+    rows = records.join(files.where(F.col("family").isin(*FAMILIES)), "source_file").where("at > start")
+    return rows.select("family", _value("row_id").try_cast(COLUMNS["row_id"]).alias("row_id"), "source_file", "folder_date", "folder_event",
+                       *[_value(c).try_cast(kind).alias(c) for c, kind in COLUMNS.items() if c != "row_id"])

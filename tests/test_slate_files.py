@@ -26,3 +26,10 @@ def test_columns_are_matched_by_name(spark, tmp_path):
         (5, "standings", "Ángel", None, 1.5, None, None, None, None), (6, "lineups", None, None, None, 1, 11, 22, None)]
     assert sorted_rows(found.where("row_id in (1, 6)"), "source_file", "folder_date", "folder_event") == [
         ("Top/2024-04-14 A+B & Çup 100%/DKSalaries.csv", dt.date(2024, 4, 14), "A+B & Çup 100%"), ("Top/undated/entries_upload.csv", None, "")]
+
+
+def test_paths_are_read_once_per_file(spark, tmp_path):
+    (tmp_path / "Top" / "2024-04-14 Open").mkdir(parents=True)
+    (tmp_path / "Top" / "2024-04-14 Open" / "DKSalaries.csv").write_text("row_id,name\n1,Lee\n")
+    plan = read_slate_files(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp" not in plan and "DKSalaries" not in plan
